@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from offerscope.plans import quality as quality_jobs
 from offerscope.plans import reports
 
 QUERIES = {
@@ -20,3 +21,9 @@ QUERIES = {
         "adhoc_query_spec",
     ]
 }
+
+
+for _name in ["offer_flags", "qc_daily", "qc_journey_scores", "qc_volume_trend", "qc_metric_status", "qc_scorecard_run",
+              "customer_collision_summary", "customer_response_profile", "journey_transition_matrix",
+              "journey_migration", "lifecycle_migration_run", "offer_history_quality"]:
+    QUERIES[_name] = getattr(quality_jobs, _name)
