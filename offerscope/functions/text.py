@@ -60,6 +60,6 @@ def ideal_range(text: str | Column) -> tuple[Column, Column]:
     pieces = F.transform(F.split(head, EN_DASH), lambda p: F.regexp_replace(p, r"^\s+|\s+$", ""))
     digits = F.filter(pieces, lambda p: p.rlike("^[0-9]+$"))
     ok = F.size(digits) == 2
-    low = F.when(ok, F.try_cast(F.get(digits, 0), "int"))
-    high = F.when(ok, F.try_cast(F.get(digits, 1), "int"))
+    low = F.when(ok, F.get(digits, 0).try_cast("int"))
+    high = F.when(ok, F.get(digits, 1).try_cast("int"))
     return low, high

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from offerscope.plans import quality as quality_jobs
 from offerscope.plans import reports
+from offerscope.plans import scenarios as scenario_jobs
 
 QUERIES = {
     name: getattr(reports, name)
@@ -27,3 +28,8 @@ for _name in ["offer_flags", "qc_daily", "qc_journey_scores", "qc_volume_trend",
               "customer_collision_summary", "customer_response_profile", "journey_transition_matrix",
               "journey_migration", "lifecycle_migration_run", "offer_history_quality"]:
     QUERIES[_name] = getattr(quality_jobs, _name)
+
+for _name in ["load_scenario_constraints", "scenario_constraint_match", "cell_baselines", "score_scenarios",
+              "score_campaigns", "compare_to_baseline", "cost_flow", "cost_benefit_verdict", "scenario_scoring_run",
+              "response_curve", "inflection_points", "response_curve_run", "weekly_projection"]:
+    QUERIES[_name] = getattr(scenario_jobs, _name)
