@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from offerscope.plans import quality as quality_jobs
-from offerscope.plans import reports
+from offerscope.plans import ingest, reports, runs
 from offerscope.plans import scenarios as scenario_jobs
 
 QUERIES = {
@@ -33,3 +33,7 @@ for _name in ["load_scenario_constraints", "scenario_constraint_match", "cell_ba
               "score_campaigns", "compare_to_baseline", "cost_flow", "cost_benefit_verdict", "scenario_scoring_run",
               "response_curve", "inflection_points", "response_curve_run", "weekly_projection"]:
     QUERIES[_name] = getattr(scenario_jobs, _name)
+
+QUERIES["effectiveness_dashboard"] = runs.effectiveness_dashboard
+QUERIES["roi_enrichment_run"] = runs.roi_enrichment_run
+QUERIES["feed_validation_report"] = ingest.feed_validation_report
