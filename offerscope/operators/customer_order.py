@@ -61,15 +61,22 @@ def with_earlier_overlap(offers: DataFrame) -> DataFrame:
     return flagged.select(*offers.columns, "collision", "collision_redeemed_together").unionByName(undated)
 
 
-def with_previous_offer(offers: DataFrame, cols: list[str]) -> DataFrame:
+def with_previous_offer(offers: DataFrame, cols: list[str], source: DataFrame | None = None) -> DataFrame:
     """Adds ``prev_<col>`` for each of ``cols`` (and always ``prev_send_ts``) from the customer's
     previous offer: the row with the next smaller ``(send_ts, send_id)``. Rows with a NULL
-    ``send_ts`` are dropped, since they have no place in the order."""
+    ``send_ts`` are dropped, since they have no place in the order.
+
+    ``source`` holds the same offers as ``offers`` (at least the customer, ordering and
+    ``cols`` columns); the per-day summaries are taken from it, so that when ``offers`` is an
+    expensive derived table only its cheap origin is read a second time.
+    """
     cols = ["send_ts"] + [c for c in cols if c != "send_ts"]
     dated = offers.where(F.col("send_ts").isNotNull()).withColumn("_day", F.to_date("send_ts"))
+    origin = dated if source is None else source.where(F.col("send_ts").isNotNull()).withColumn(
+        "_day", F.to_date("send_ts"))
     payload = F.struct(*[F.col(c).alias(c) for c in cols])
 
-    days = (dated.groupBy("customer_id", "_day")
+    days = (origin.groupBy("customer_id", "_day")
             .agg(F.max_by(payload, F.struct("send_ts", "send_id")).alias("_last")))
     by_day = Window.partitionBy("customer_id").orderBy("_day")
     carried = days.select("customer_id", "_day", F.lag("_last", 1).over(by_day).alias("_p_last"))

@@ -49,7 +49,7 @@ def offer_flags(offers: DataFrame, eligibility_rules: DataFrame, journey_rules:
     elig = (eligibility_rules.groupBy("segment", "offer_type")
             .agg(F.max("max_reward_usd").alias("_cap"), F.lit(True).alias("_eligible")))
     jr = journey_rules.groupBy("customer_journey", "offer_type").agg(F.lit(True).alias("_journey_ok"))
-    df = (offers.join(elig, ["segment", "offer_type"], "left")
+    df = (with_earlier_overlap(offers).join(elig, ["segment", "offer_type"], "left")
           .join(jr, ["customer_journey", "offer_type"], "left"))
     df = df.withColumns({
         "timing_violation": F.coalesce(F.col("send_ts") > F.col("start_ts"), F.lit(False)),
@@ -57,21 +57,24 @@ def offer_flags(offers: DataFrame, eligibility_rules: DataFrame, journey_rules:
         "generosity_violation": F.coalesce(F.col("_cap").isNotNull() & (F.col("reward_usd") > F.col("_cap")), F.lit(False)),
         "journey_mismatch": F.col("_journey_ok").isNull(),
     }).drop("_cap", "_eligible", "_journey_ok")
-    return with_earlier_overlap(df)
+    return df.select(*offers.columns, *FLAG_COLUMNS, "collision_redeemed_together")
 
 
-def qc_daily(flagged: DataFrame) -> DataFrame:
+def qc_daily(flagged: DataFrame, source: DataFrame | None = None) -> DataFrame:
     """Daily quality metrics per journey from flagged offers (see ``QC_METRICS``).
 
     Groups are send date × journey (underscores shown as spaces); rows with a NULL date or
     journey form no group. A row's previous offer is the same customer's row with the next
-    smaller ``(send_ts, send_id)``. Percentages with an empty base are NULL.
+    smaller ``(send_ts, send_id)``. Percentages with an empty base are NULL. ``source`` (the
+    unflagged offers, default ``flagged``) feeds the per-customer summaries, so the flagging
+    windows are evaluated once.
     """
+    source = flagged if source is None else source
     journey = display_label("customer_journey")
-    ever = (flagged.where(F.col("customer_journey").isNotNull())
+    ever = (source.where(F.col("customer_journey").isNotNull())
             .groupBy(journey.alias("journey"))
             .agg(F.count_distinct("customer_id").alias("_journey_customers")))
-    with_prev = with_previous_offer(flagged, ["customer_journey"])
+    with_prev = with_previous_offer(flagged, ["customer_journey"], source)
     rows = with_prev.where(F.col("customer_journey").isNotNull())
     reward_red = F.when(F.col("redeemed") == 1, F.col("reward_usd"))
     leaving_lapsed = (F.col("prev_customer_journey") == "Lapsed") & (F.col("customer_journey") != "Lapsed")

@@ -21,7 +21,7 @@ def offer_flags(spark: SparkSession, root: str) -> DataFrame:
 
 
 def qc_daily(spark: SparkSession, root: str) -> DataFrame:
-    return quality.qc_daily(_flagged(spark, root))
+    return quality.qc_daily(_flagged(spark, root), read_offer_history(spark, root))
 
 
 def qc_journey_scores(spark: SparkSession, root: str, journeys: tuple[str, ...] | None = None,
