@@ -21,13 +21,17 @@ def _first_copy(w) -> Column:
     return prev_id.isNull() | (prev_id != F.col("send_id"))
 
 
-def with_earlier_overlap(offers: DataFrame) -> DataFrame:
+def with_earlier_overlap(offers: DataFrame, carry: DataFrame | None = None) -> DataFrame:
     """Adds ``collision`` and ``collision_redeemed_together``.
 
     ``collision``: an earlier offer of the same customer (strictly smaller ``(start_ts, send_id)``,
     non-NULL start) ends at or after this row's ``start_ts``. ``collision_redeemed_together``:
     this row is redeemed and such an overlapping earlier offer was redeemed as well. Rows with
     a NULL ``start_ts`` never collide and are nobody's earlier offer.
+
+    ``carry`` (``customer_id``, ``carry_end``, ``carry_red_end``) stands for earlier offers that
+    are not in ``offers``: the latest end, and latest end of a redeemed offer, among offers of
+    the customer that start before every row of ``offers``.
     """
     dated = offers.where(F.col("start_ts").isNotNull()).withColumn("_day", F.to_date("start_ts"))
     undated = offers.where(F.col("start_ts").isNull()).withColumns(
@@ -55,6 +59,10 @@ def with_earlier_overlap(offers: DataFrame) -> DataFrame:
     joined = step2.join(carried, ["customer_id", "_day"], "left")
     latest_end = F.greatest(F.col("_w_end"), F.col("_p_end"))
     latest_red_end = F.greatest(F.col("_w_red_end"), F.col("_p_red_end"))
+    if carry is not None:
+        joined = joined.join(carry.select("customer_id", "carry_end", "carry_red_end"), "customer_id", "left")
+        latest_end = F.greatest(latest_end, F.col("carry_end"))
+        latest_red_end = F.greatest(latest_red_end, F.col("carry_red_end"))
     collision = F.coalesce(latest_end >= F.col("start_ts"), F.lit(False))
     together = F.coalesce((F.col("redeemed") == 1) & (latest_red_end >= F.col("start_ts")), F.lit(False))
     flagged = joined.withColumns({"collision": collision, "collision_redeemed_together": together})

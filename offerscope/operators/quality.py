@@ -37,19 +37,21 @@ def _status(score: str, names: tuple[str, str, str]) -> F.Column:
             .when(s > 70, F.lit(names[1])).otherwise(F.lit(names[2])))
 
 
-def offer_flags(offers: DataFrame, eligibility_rules: DataFrame, journey_rules: DataFrame) -> DataFrame:
+def offer_flags(offers: DataFrame, eligibility_rules: DataFrame, journey_rules: DataFrame,
+                carry: DataFrame | None = None) -> DataFrame:
     """Every offer row with the five violation flags (never NULL) plus
     ``collision_redeemed_together``; repeats are kept.
 
     timing: sent after the offer period starts. eligibility: no rule for (segment, offer_type).
     generosity: the rule caps the reward and the reward exceeds the cap. journey mismatch: no
     journey rule for (customer_journey, offer_type). collision: an earlier offer of the same
-    customer is still running when this one starts.
+    customer is still running when this one starts (``carry`` summarises earlier offers that
+    are not among ``offers``; see ``with_earlier_overlap``).
     """
     elig = (eligibility_rules.groupBy("segment", "offer_type")
             .agg(F.max("max_reward_usd").alias("_cap"), F.lit(True).alias("_eligible")))
     jr = journey_rules.groupBy("customer_journey", "offer_type").agg(F.lit(True).alias("_journey_ok"))
-    df = (with_earlier_overlap(offers).join(elig, ["segment", "offer_type"], "left")
+    df = (with_earlier_overlap(offers, carry).join(elig, ["segment", "offer_type"], "left")
           .join(jr, ["customer_journey", "offer_type"], "left"))
     df = df.withColumns({
         "timing_violation": F.coalesce(F.col("send_ts") > F.col("start_ts"), F.lit(False)),

@@ -40,10 +40,13 @@ def qc_metric_status(spark: SparkSession, root: str) -> DataFrame:
 def qc_scorecard_run(spark: SparkSession, root: str) -> DataFrame:
     """Flag every offer, store the flag table and the daily quality table, score each journey.
 
-    The daily table is read back from storage before scoring, so scores come from exactly
-    the stored rows.
+    The flag table keeps each offer's key, customer, journey, send time, redemption and reward
+    beside its flags: what the daily metrics need. The daily table is read back from storage
+    before scoring, so scores come from exactly the stored rows.
     """
-    flags = write_table(_flagged(spark, root), output_path(spark, "qc_scorecard", root, "offer_flags"))
+    kept = ["send_id", "customer_id", "customer_journey", "send_ts", "redeemed", "reward_usd",
+            *quality.FLAG_COLUMNS, "collision_redeemed_together"]
+    flags = write_table(_flagged(spark, root).select(*kept), output_path(spark, "qc_scorecard", root, "offer_flags"))
     daily = write_table(quality.qc_daily(flags), output_path(spark, "qc_scorecard", root, "qc_daily"))
     return quality.qc_journey_scores(daily)
 

@@ -1,11 +1,12 @@
 """Violation flags kept current by a stream, including collisions revealed by late offers.
 
-Arriving offers are stored per micro-batch (``raw/epoch=<id>``). Each micro-batch re-flags
-every stored offer of the customers it touches with the batch flagging operator (so a late
-offer that starts before offers already flagged corrects their collision flag) and stores
-those flags under its id (``flags/epoch=<id>``). The current flag of an offer is the one from
-the latest micro-batch that flagged it. A micro-batch id is committed after both writes; a
-replay overwrites its own folders, so nothing is applied twice.
+Arriving offers are stored per micro-batch (``raw/epoch=<id>``). For each customer it touches,
+a micro-batch re-flags the stored offers that start at or after the customer's earliest new
+start (so a late offer that starts before offers already flagged corrects their collision
+flag); offers starting earlier cannot change and enter only as a one-row summary of their
+latest end. The flags are stored under the micro-batch id (``flags/epoch=<id>``); an offer's
+current flags are those of the latest micro-batch that flagged it. A micro-batch id is
+committed after both writes; a replay overwrites its own folders, so nothing is applied twice.
 """
 
 from __future__ import annotations
@@ -43,10 +44,18 @@ def start_qc_flags(offers: DataFrame, eligibility_rules: DataFrame, journey_rule
         rows = batch.select(*FLAG_INPUT)
         rows.withColumn("epoch", F.lit(epoch)).write.mode("overwrite").parquet(f"{table_dir}/raw/epoch={epoch}")
         earlier = _stored(spark, f"{table_dir}/raw", last)
-        touched = rows.select("customer_id").distinct()
-        history = rows if earlier is None else earlier.select(*FLAG_INPUT).join(
-            touched, "customer_id", "left_semi").unionByName(rows)
-        flagged = offer_flags(history, eligibility_rules, journey_rules).select("send_id", *FLAG_COLUMNS)
+        if earlier is None:
+            history, carry = rows, None
+        else:
+            first_new = rows.groupBy("customer_id").agg(F.min("start_ts").alias("_first"))
+            mine = earlier.select(*FLAG_INPUT).join(first_new, "customer_id")
+            later = F.col("start_ts") >= F.col("_first")
+            history = mine.where(later).select(*FLAG_INPUT).unionByName(rows)
+            before = mine.where(F.col("start_ts") < F.col("_first"))
+            carry = before.groupBy("customer_id").agg(
+                F.max("end_ts").alias("carry_end"),
+                F.max(F.when(F.col("redeemed") == 1, F.col("end_ts"))).alias("carry_red_end"))
+        flagged = offer_flags(history, eligibility_rules, journey_rules, carry).select("send_id", *FLAG_COLUMNS)
         flagged.dropDuplicates(["send_id"]).write.mode("overwrite").parquet(f"{table_dir}/flags/epoch={epoch}")
         ledger.commit(spark.createDataFrame([(int(epoch),)], "epoch bigint"), epoch)
 
