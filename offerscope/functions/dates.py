@@ -52,3 +52,12 @@ def period_end(ts: str | Column, grain: str) -> Column:
 def month_label(ts: str | Column) -> Column:
     """``yyyy-MM`` label of a timestamp or date."""
     return F.date_format(_c(ts), "yyyy-MM")
+
+
+# Period label layouts used by the reports: month key, week label, month name.
+PERIOD_LABELS = {"month": "yyyy-MM", "week": "MMM dd", "month_name": "MMM"}
+
+
+def period_label(ts: str | Column, layout: str = "month") -> Column:
+    """Display label of a timestamp or date: ``2024-01`` (month), ``Jan 01`` (week), ``Jan``."""
+    return F.date_format(_c(ts), PERIOD_LABELS.get(layout, layout))

@@ -63,3 +63,30 @@ def ideal_range(text: str | Column) -> tuple[Column, Column]:
     low = F.when(ok, F.get(digits, 0).try_cast("int"))
     high = F.when(ok, F.get(digits, 1).try_cast("int"))
     return low, high
+
+
+def signed_pct(value: str | Column, decimals: int = 1) -> Column:
+    """``+12.3%`` / ``-4.0%`` (half-even rounding); NULL stays NULL rather than printing text."""
+    v = _c(value)
+    rounded = F.bround(v, decimals)
+    sign = F.when(rounded >= 0, F.lit("+")).otherwise(F.lit(""))
+    return F.when(v.isNotNull(), F.concat(sign, F.format_string(f"%.{decimals}f", rounded), F.lit("%")))
+
+
+def thousands(value: str | Column, decimals: int = 0) -> Column:
+    """Number with thousands separators, e.g. ``12,345``; NULL stays NULL."""
+    v = _c(value)
+    return F.when(v.isNotNull(), F.format_number(F.bround(v, decimals), decimals))
+
+
+def compact_count(value: str | Column) -> Column:
+    """``12K`` style for values of a thousand or more, plain integers below; NULL stays NULL."""
+    v = _c(value)
+    return (F.when(v.isNull(), F.lit(None).cast("string"))
+            .when(F.abs(v) >= 1000, F.concat(F.format_string("%.0f", F.bround(v / 1000.0, 0)), F.lit("K")))
+            .otherwise(F.format_string("%.0f", F.bround(v, 0))))
+
+
+def scenario_label(*parts: str | Column, sep: str = " | ") -> Column:
+    """Parts of a scenario description joined with ``sep`` (NULL parts are skipped)."""
+    return F.concat_ws(sep, *[_c(p).cast("string") for p in parts])

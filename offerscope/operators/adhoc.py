@@ -9,11 +9,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offerscope.functions.dates import period_start
-from offerscope.functions.numeric import pct, sum0_double
+from offerscope.functions.numeric import sum0_double
+from offerscope.operators.windows import with_position, with_share
 
 AGGREGATES = {
     "sum": F.sum,
@@ -95,7 +96,7 @@ def run_query(df: DataFrame, spec: QuerySpec) -> DataFrame:
 def share_by(df: DataFrame, x: str, y: str) -> DataFrame:
     """Sum of ``y`` per ``x`` and its share of the total (pie chart rows)."""
     per = df.where(F.col(x).isNotNull()).groupBy(x).agg(sum0_double(y).alias(y))
-    return per.withColumn("share_pct", pct(F.col(y), F.sum(y).over(Window.partitionBy())))
+    return with_share(per, y)
 
 
 def melt_measures(df: DataFrame, x: str, ys: list[str]) -> DataFrame:
@@ -105,12 +106,9 @@ def melt_measures(df: DataFrame, x: str, ys: list[str]) -> DataFrame:
 
 def waterfall(df: DataFrame, x: str, y: str, order: str | None = None) -> DataFrame:
     """Each step with its position and running start and end; ``df`` holds one row per step."""
-    w = Window.orderBy(F.col(order or x).asc())
-    run = Window.orderBy(F.col(order or x).asc()).rowsBetween(Window.unboundedPreceding, -1)
-    return df.select(
-        x, F.row_number().over(w).cast("int").alias("step_order"), F.col(y).alias("value"),
-        F.coalesce(F.sum(y).over(run), F.lit(0.0)).alias("running_start"),
-    ).withColumn("running_end", F.col("running_start") + F.col("value"))
+    steps = with_position(df.select(x, *([order] if order and order != x else []), F.col(y).alias("value")),
+                          order or x, "value")
+    return steps.select(x, "step_order", "value", "running_start", "running_end")
 
 
 def uplift_waterfall(offers: DataFrame) -> DataFrame:

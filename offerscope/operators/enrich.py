@@ -63,3 +63,12 @@ PROMO_ECONOMICS_COLUMNS = ["send_id", "promo_sales", "base_sales", "total_sales"
 
 RESPONSE_FIELD_COLUMNS = ["send_id", "send_date", "time_to_respond", "redeem_weekday", "offer_month",
                           "reward_utilized"]
+
+
+def with_display_labels(df: DataFrame, cols: list[str], names: dict[str, str] | None = None) -> DataFrame:
+    """Dimension values shown with spaces for underscores, and report column names.
+
+    Apply after grouping: labels are for display, groups stay on the stored values.
+    """
+    out = df.withColumns({c: F.translate(F.col(c), "_", " ") for c in cols})
+    return out.withColumnsRenamed(names) if names else out

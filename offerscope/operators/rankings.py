@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from offerscope.functions.numeric import pct, sum0, sum0_double
+from offerscope.operators.windows import with_share
 
 RATING_NAMES = ("Very Good", "Good", "Average", "Below Average", "Poor")
 
@@ -110,7 +111,21 @@ def offer_ratings(offers: DataFrame) -> DataFrame:
 
 def rating_distribution(ratings: DataFrame, selected: list[str] | tuple[str, ...] = RATING_NAMES) -> DataFrame:
     """Pairs and share per rating among the pairs whose rating is in ``selected``."""
-    kept = ratings.where(F.col("rating").isin(list(selected))) if selected else ratings.where(F.lit(False))
+    kept = filter_ratings(ratings, selected)
     per = kept.groupBy("rating").agg(F.count(F.lit(1)).alias("pairs"))
-    return per.select("rating", "pairs",
-                      pct(F.col("pairs"), F.sum("pairs").over(Window.partitionBy())).alias("share_pct"))
+    return with_share(per, "pairs")
+
+
+def filter_ratings(ratings: DataFrame, selected: list[str] | tuple[str, ...]) -> DataFrame:
+    """Catalog pairs whose rating is in ``selected``; the empty selection keeps nothing."""
+    return ratings.where(F.col("rating").isin(list(selected))) if selected else ratings.where(F.lit(False))
+
+
+def rank_by_achievement(offers: DataFrame, dim: str, k: int, ascending: bool = False) -> DataFrame:
+    """The ``k`` values of ``dim`` with the highest (or lowest) mean stored achievement, with
+    their redemptions; ties go to the value that sorts first, NULL means last."""
+    per = (offers.where(F.col(dim).isNotNull()).groupBy(dim)
+           .agg(F.avg("achievement_rate").alias("mean_achievement"), sum0("redeemed").alias("redemptions")))
+    first = F.col("mean_achievement").asc_nulls_last() if ascending else F.col("mean_achievement").desc_nulls_last()
+    order = [first, F.col(dim).asc()]
+    return _numbered(per.orderBy(*order).limit(k), order)

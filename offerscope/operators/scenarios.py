@@ -14,11 +14,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offerscope.functions.text import ideal_range, insight_penalty_boost
 from offerscope.operators.window_stats import window_cell_stats
+from offerscope.operators.windows import with_gradient
 
 CELL = ["subcategory", "segment", "offer_type"]
 RANGE_PENALTY = 0.05
@@ -38,6 +39,20 @@ class ResponseModel:
 DEFAULT_MODEL = ResponseModel()
 
 
+def map_subcategory(requests: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Adds ``constraint_subcategory``: the request's subcategory in constraint names (NULL when
+    the subcategory is not listed, which then matches no constraint)."""
+    alias = aliases.groupBy("subcategory").agg(F.first("constraint_subcategory").alias("constraint_subcategory"))
+    return requests.join(alias, "subcategory", "left")
+
+
+def scenario_grid(cells: DataFrame, levels: tuple[int, int, int] = (5, 100, 5), coverage: int = 30) -> DataFrame:
+    """Each cell row once per generosity level ``lo, lo+step, … hi`` at a fixed coverage."""
+    lo, hi, step = levels
+    return cells.select("*", F.explode(F.sequence(F.lit(lo), F.lit(hi), F.lit(step))).alias("generosity")).withColumn(
+        "coverage", F.lit(coverage))
+
+
 def constraint_signals(constraints: DataFrame) -> DataFrame:
     """Each constraint row with ``level`` and the penalty, boost and ideal range of its insight."""
     penalty, boost = insight_penalty_boost("scenario_insight")
@@ -63,9 +78,8 @@ def match_constraints(requests: DataFrame, signals: DataFrame, aliases: DataFram
     The constraint table is a small, fixed planning table; the join is an equi-join on the
     cell, so each request meets only its own cell's few constraint rows.
     """
-    alias = aliases.groupBy("subcategory").agg(F.first("constraint_subcategory").alias("_csub"))
     cols = list(dict.fromkeys(key + CELL + ["generosity"]))
-    req = requests.select(*cols).join(alias, "subcategory", "left")
+    req = map_subcategory(requests.select(*cols), aliases).withColumnRenamed("constraint_subcategory", "_csub")
     req = req.withColumn("_g5", F.bround(F.col("generosity") / 5.0, 0) * 5.0)
     cons = signals.where(F.col("level").isNotNull()).select(
         F.col("subcategory").alias("_c_sub"), F.col("segment").alias("_c_seg"), F.col("offer_type").alias("_c_type"),
@@ -238,10 +252,7 @@ GENEROSITY_LEVELS = (5, 100, 5)
 def response_curve(baselines: DataFrame, signals: DataFrame, aliases: DataFrame, coverage: int = 30,
                    model: ResponseModel = DEFAULT_MODEL) -> DataFrame:
     """Rate (%) and incremental revenue at generosity 5, 10, … 100 for every baseline cell."""
-    lo, hi, step = GENEROSITY_LEVELS
-    grid = baselines.select(*CELL, "rate0", "reward", "customers",
-                            F.explode(F.sequence(F.lit(lo), F.lit(hi), F.lit(step))).alias("generosity"))
-    grid = grid.withColumn("coverage", F.lit(coverage))
+    grid = scenario_grid(baselines.select(*CELL, "rate0", "reward", "customers"), GENEROSITY_LEVELS, coverage)
     matched = match_constraints(grid, signals, aliases, CELL + ["generosity"])
     out = score(grid.join(matched, CELL + ["generosity"], "left"), model)
     return out.select(*CELL, F.col("generosity").cast("int").alias("generosity"),
@@ -251,12 +262,7 @@ def response_curve(baselines: DataFrame, signals: DataFrame, aliases: DataFrame,
 def inflection_points(curve: DataFrame, threshold: float = 0.2) -> DataFrame:
     """Per cell, the lowest generosity whose response slope (rate points per generosity point,
     central difference inside, one-sided at the ends) is below ``threshold``, and the rate there."""
-    w = Window.partitionBy(*CELL).orderBy("generosity")
-    prev_r, next_r = F.lag("rate_pct").over(w), F.lead("rate_pct").over(w)
-    prev_g, next_g = F.lag("generosity").over(w), F.lead("generosity").over(w)
-    slope = (F.coalesce(next_r, F.col("rate_pct")) - F.coalesce(prev_r, F.col("rate_pct"))) / (
-        F.coalesce(next_g, F.col("generosity")) - F.coalesce(prev_g, F.col("generosity"))).cast("double")
-    sloped = curve.withColumn("slope", slope)
+    sloped = with_gradient(curve, CELL, "generosity", "rate_pct")
     qualifies = F.when(F.col("slope") < threshold, F.col("generosity"))
     return sloped.groupBy(*CELL).agg(F.min(qualifies).cast("int").alias("inflection_generosity"),
                                      F.min_by("rate_pct", qualifies).alias("rate_pct"))
