@@ -79,3 +79,43 @@ def customer_collision_summary(flagged: DataFrame) -> DataFrame:
         F.count_if(F.col("collision")).alias("colliding"),
         F.count_if(F.col("collision") & F.col("collision_redeemed_together")).alias("double_redeemed"),
     )
+
+
+def cohort_redemption(offers: DataFrame) -> DataFrame:
+    """Redemption by acquisition cohort: customers whose first dated offer fell in
+    ``cohort_month``, followed through every later month they received offers.
+
+    Offers are first reduced to one row per customer and month, so the window that finds each
+    customer's first month sees one row per active month.
+    """
+    monthly = (offers.where(F.col("send_ts").isNotNull())
+               .groupBy("customer_id", F.trunc(F.to_date("send_ts"), "month").alias("month"))
+               .agg(F.count(F.lit(1)).alias("offers"), F.sum("redeemed").alias("redeemed")))
+    first = F.min("month").over(Window.partitionBy("customer_id"))
+    tagged = monthly.withColumn("cohort_month", first)
+    agg = tagged.groupBy("cohort_month", "month").agg(
+        F.count(F.lit(1)).alias("customers"), F.sum("offers").alias("offers"),
+        F.coalesce(F.sum("redeemed"), F.lit(0)).alias("redeemed"))
+    months_since = F.months_between("month", "cohort_month").cast("int")
+    return agg.select("cohort_month", "month", months_since.alias("months_since_first"), "customers", "offers",
+                      "redeemed", pct("redeemed", "offers").alias("redemption_rate"))
+
+
+def offer_fatigue(offers: DataFrame, lookback_days: int = 30) -> DataFrame:
+    """Redemption rate by how many offers the customer was sent in the ``lookback_days``
+    calendar days before the send date (same-day offers not counted).
+
+    Per customer and send day the day's offer count is taken first; a window over each
+    customer's active days (ranged on the day number) sums the previous days, and the counts
+    are joined back on (customer, day). A customer with very many offers therefore never puts
+    all of their rows into one window partition.
+    """
+    dated = offers.where(F.col("send_ts").isNotNull()).withColumn(
+        "_day", F.datediff(F.to_date("send_ts"), F.lit("1970-01-01").cast("date")))
+    per_day = dated.groupBy("customer_id", "_day").agg(F.count(F.lit(1)).alias("_n"))
+    w = Window.partitionBy("customer_id").orderBy("_day").rangeBetween(-lookback_days, -1)
+    prior = per_day.select("customer_id", "_day", F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("prior_offers"))
+    joined = dated.join(prior, ["customer_id", "_day"])
+    return joined.groupBy("prior_offers").agg(
+        F.count(F.lit(1)).alias("offers"), F.coalesce(F.sum("redeemed"), F.lit(0)).alias("redeemed"),
+        F.avg("redeemed").alias("redemption_rate"))

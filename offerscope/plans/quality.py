@@ -80,3 +80,13 @@ def offer_history_quality(spark: SparkSession, root: str) -> DataFrame:
     """Data-rule violations of the offer history, stored as a report table."""
     report = quality.offer_history_quality(read_offer_history(spark, root))
     return write_table(report, output_path(spark, "offer_history_quality", root, "report"))
+
+
+def cohort_redemption_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly customers, offers and redemption rate of each first-offer-month cohort."""
+    return lifecycle.cohort_redemption(read_offer_history(spark, root))
+
+
+def offer_fatigue_curve(spark: SparkSession, root: str) -> DataFrame:
+    """Redemption rate by the number of offers a customer got in the 30 days before."""
+    return lifecycle.offer_fatigue(read_offer_history(spark, root), 30)

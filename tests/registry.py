@@ -24,7 +24,7 @@ QUERIES = {
 }
 
 
-for _name in ["offer_flags", "qc_daily", "qc_journey_scores", "qc_volume_trend", "qc_metric_status", "qc_scorecard_run",
+for _name in ["cohort_redemption_retention", "offer_fatigue_curve", "offer_flags", "qc_daily", "qc_journey_scores", "qc_volume_trend", "qc_metric_status", "qc_scorecard_run",
               "customer_collision_summary", "customer_response_profile", "journey_transition_matrix",
               "journey_migration", "lifecycle_migration_run", "offer_history_quality"]:
     QUERIES[_name] = getattr(quality_jobs, _name)
