@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offerscope.functions.text import ideal_range, insight_penalty_boost
+from offerscope.operators.filters import filter_dates
 from offerscope.operators.window_stats import window_cell_stats
 from offerscope.operators.windows import with_gradient
 
@@ -119,8 +120,11 @@ def baseline_measures(rate0: Column, reward: Column, customers: Column, incr: Co
             "base_incremental": base_incremental, "base_profit": base_profit, "base_roi": base_roi}
 
 
-def cell_baselines(offers: DataFrame, model: ResponseModel = DEFAULT_MODEL) -> DataFrame:
-    """Baseline redemption, reward, reach and economics per cell over the dated history."""
+def cell_baselines(offers: DataFrame, model: ResponseModel = DEFAULT_MODEL, start=None, end=None) -> DataFrame:
+    """Baseline redemption, reward, reach and economics per cell over the dated history, or over
+    offers sent in [``start``, ``end``] when a window is given."""
+    if start is not None or end is not None:
+        offers = filter_dates(offers, start, end)
     agg = (offers.where(F.col("send_ts").isNotNull() & F.col("subcategory").isNotNull()
                         & F.col("segment").isNotNull() & F.col("offer_type").isNotNull())
            .groupBy(*CELL)
