@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from offerscope.functions.text import ideal_range, insight_penalty_boost
 from offerscope.operators.filters import filter_dates
+from offerscope.session import shared_dir
 from offerscope.operators.window_stats import window_cell_stats
 from offerscope.operators.windows import with_gradient
 
@@ -272,10 +273,16 @@ def inflection_points(curve: DataFrame, threshold: float = 0.2) -> DataFrame:
                                      F.min_by("rate_pct", qualifies).alias("rate_pct"))
 
 
-def weekly_projection(offers: DataFrame, scenarios: DataFrame, scored: DataFrame) -> DataFrame:
+def weekly_projection(offers: DataFrame, scenarios: DataFrame, signals: DataFrame, aliases: DataFrame,
+                      model: ResponseModel = DEFAULT_MODEL) -> DataFrame:
     """Per scenario and Monday week of its window: distinct customers, mean stored achievement,
     and projected achievements at that mean (base) and at the scenario's rate. Coverage is
-    not applied. Weeks are clipped to the window; weeks without rows are left out."""
+    not applied. Weeks are clipped to the window; weeks without rows are left out.
+
+    The whole window (for the scenario's rate) and its week slices are answered by one pass of
+    the windowed statistics, checkpointed (to the session's checkpoint folder) so that both
+    uses read the stored result instead of evaluating it twice.
+    """
     bounds = offers.where(F.col("send_ts").isNotNull()).agg(
         F.min(F.to_date("send_ts")).alias("_lo"), F.max(F.to_date("send_ts")).alias("_hi"))
     win = scenarios.crossJoin(F.broadcast(bounds)).select(
@@ -290,15 +297,25 @@ def weekly_projection(offers: DataFrame, scenarios: DataFrame, scored: DataFrame
         "scenario_id", "week_start", *CELL,
         F.greatest(F.col("_a"), F.col("week_start")).alias("window_start"),
         F.least(F.col("_b"), F.date_add("week_start", 6)).alias("window_end"))
-    week_number = F.floor(F.datediff("week_start", F.lit("1970-01-05").cast("date")) / 7).cast("bigint")
-    parts = parts.withColumn("window_key", F.col("scenario_id") * F.lit(100000) + week_number)
-    stats = window_cell_stats(offers, parts.select("window_key", *CELL, "window_start", "window_end"),
-                              CELL, ["achievement_rate"])
-    joined = parts.select("window_key", "scenario_id", "week_start").join(stats, "window_key").where(F.col("rows") > 0)
-    mean_ach = F.try_divide(F.col("s_achievement_rate"), F.col("n_achievement_rate").cast("double"))
-    out = joined.select("scenario_id", "week_start", "customers", mean_ach.alias("mean_achievement"))
-    rate = scored.select("scenario_id", "rate")
-    return out.join(rate, "scenario_id", "left").select(
+    whole = scenarios.select("scenario_id", F.lit(None).cast("date").alias("week_start"), *CELL,
+                             "window_start", "window_end")
+    measures = ["redeemed", "reward_usd", "incremental_revenue", "achievement_rate"]
+    shared_dir(offers.sparkSession)
+    stats = window_cell_stats(offers, whole.unionByName(parts), CELL, measures,
+                              keys=["scenario_id", "week_start"]).repartition("scenario_id").checkpoint()
+
+    def mean(m: str):
+        return F.try_divide(F.col(f"s_{m}"), F.col(f"n_{m}").cast("double"))
+
+    base = stats.where(F.col("week_start").isNull()).select(
+        "scenario_id", mean("redeemed").alias("rate0"), mean("reward_usd").alias("reward"), "customers",
+        mean("incremental_revenue").alias("incr"))
+    matched = match_constraints(scenarios, signals, aliases, ["scenario_id"])
+    rated = score(scenarios.select("scenario_id", "generosity", "coverage").join(base, "scenario_id")
+                  .join(matched, "scenario_id", "left"), model).select("scenario_id", "rate")
+    weekly = stats.where(F.col("week_start").isNotNull() & (F.col("rows") > 0)).select(
+        "scenario_id", "week_start", "customers", mean("achievement_rate").alias("mean_achievement"))
+    return weekly.join(rated, "scenario_id", "left").select(
         "scenario_id", "week_start", "customers", "mean_achievement",
         (F.col("customers") * F.col("mean_achievement")).alias("base_projection"),
         (F.col("customers") * F.col("rate")).alias("scenario_projection"))
