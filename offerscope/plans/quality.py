@@ -21,7 +21,9 @@ def offer_flags(spark: SparkSession, root: str) -> DataFrame:
 
 
 def qc_daily(spark: SparkSession, root: str) -> DataFrame:
-    return quality.qc_daily(_flagged(spark, root), read_offer_history(spark, root))
+    """Store the daily quality table (date × journey) and return it from storage."""
+    daily = quality.qc_daily(_flagged(spark, root), read_offer_history(spark, root))
+    return write_table(daily, output_path(spark, "qc_daily", root, "qc_daily"))
 
 
 def qc_journey_scores(spark: SparkSession, root: str, journeys: tuple[str, ...] | None = None,
