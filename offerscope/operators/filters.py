@@ -21,11 +21,12 @@ def send_date_between(start: str | dt.date | None, end: str | dt.date | None, ts
     groups; a NULL timestamp never passes. ``None`` leaves that end open.
     """
     cond = F.col(ts).isNotNull()
+    # Literals are built from text so no time-zone conversion can shift the wall-clock bounds.
     if start is not None:
-        cond = cond & (F.col(ts) >= F.lit(dt.datetime.combine(_as_date(start), dt.time())).cast("timestamp_ntz"))
+        cond = cond & (F.col(ts) >= F.lit(f"{_as_date(start).isoformat()} 00:00:00").cast("timestamp_ntz"))
     if end is not None:
-        upper = dt.datetime.combine(_as_date(end) + dt.timedelta(days=1), dt.time())
-        cond = cond & (F.col(ts) < F.lit(upper).cast("timestamp_ntz"))
+        upper = _as_date(end) + dt.timedelta(days=1)
+        cond = cond & (F.col(ts) < F.lit(f"{upper.isoformat()} 00:00:00").cast("timestamp_ntz"))
     return cond
 
 
