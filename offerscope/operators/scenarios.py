@@ -283,9 +283,10 @@ def weekly_projection(offers: DataFrame, scenarios: DataFrame, signals: DataFram
     the windowed statistics, checkpointed (to the session's checkpoint folder) so that both
     uses read the stored result instead of evaluating it twice.
     """
-    bounds = offers.where(F.col("send_ts").isNotNull()).agg(
-        F.min(F.to_date("send_ts")).alias("_lo"), F.max(F.to_date("send_ts")).alias("_hi"))
-    win = scenarios.crossJoin(F.broadcast(bounds)).select(
+    # An open window end means the cell's first or last send date (weeks beyond hold no rows).
+    bounds = (offers.where(F.col("send_ts").isNotNull()).groupBy(*CELL)
+              .agg(F.min(F.to_date("send_ts")).alias("_lo"), F.max(F.to_date("send_ts")).alias("_hi")))
+    win = scenarios.join(bounds, CELL, "left").select(
         "scenario_id", *CELL,
         F.coalesce(F.col("window_start"), F.col("_lo")).alias("_a"),
         F.coalesce(F.col("window_end"), F.col("_hi")).alias("_b"))
