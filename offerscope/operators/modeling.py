@@ -153,16 +153,19 @@ def redemption_propensity(offers: DataFrame, holdout_pct: int = 20) -> DataFrame
 def customer_profiles(offers: DataFrame, prior_offers: float = 20.0) -> DataFrame:
     """Per customer: latest segment, most frequent subcategory, and a redemption lift
     relative to their segment, shrunk toward 1 with ``prior_offers`` pseudo-offers."""
-    seg_key = F.when(F.col("segment").isNotNull() & F.col("send_ts").isNotNull(), F.struct("send_ts", "send_id"))
-    cust = offers.groupBy("customer_id").agg(
-        F.max_by("segment", seg_key).alias("segment"),
-        F.count("redeemed").alias("n"), F.sum("redeemed").alias("r"))
-    subs = (offers.where(F.col("subcategory").isNotNull())
-            .groupBy("customer_id", "subcategory").agg(F.count(F.lit(1)).alias("c"))
-            .groupBy("customer_id")
-            .agg(F.min_by("subcategory", F.struct((-F.col("c")).alias("c"), F.col("subcategory"))).alias("subcategory")))
+    # One shuffle of (customer, subcategory) partial aggregates serves volumes, the favourite
+    # subcategory and the latest segment (the largest (send_ts, send_id) among rows with one).
+    has_segment = F.col("segment").isNotNull() & F.col("send_ts").isNotNull()
+    per_sub = offers.groupBy("customer_id", "subcategory").agg(
+        F.count(F.lit(1)).alias("c"), F.count("redeemed").alias("n"), F.sum("redeemed").alias("r"),
+        F.max(F.when(has_segment, F.struct("send_ts", "send_id", "segment"))).alias("_last"))
+    favourite = F.when(F.col("subcategory").isNotNull(), F.struct((-F.col("c")).alias("c"), F.col("subcategory")))
+    cust = per_sub.groupBy("customer_id").agg(
+        F.max("_last").alias("_last"), F.sum("n").alias("n"), F.sum("r").alias("r"),
+        F.min_by("subcategory", favourite).alias("subcategory"))
+    cust = cust.select("customer_id", F.col("_last.segment").alias("segment"), "n", "r", "subcategory")
     seg_rate = offers.where(F.col("segment").isNotNull()).groupBy("segment").agg(F.avg("redeemed").alias("seg_rate"))
-    prof = cust.join(subs, "customer_id", "left").join(seg_rate, "segment", "left")
+    prof = cust.join(seg_rate, "segment", "left")
     shrunk = (F.coalesce(F.col("r"), F.lit(0)) + F.lit(prior_offers) * F.col("seg_rate")) / (
         F.col("n") + F.lit(prior_offers))
     lift = F.when(F.col("seg_rate") > 0, shrunk / F.col("seg_rate")).otherwise(F.lit(1.0))
