@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offerscope.llm import simhash
+from offerscope.llm import pieces, repeats, simhash
+from offerscope.llm.words import words
 from offerscope.sources.tables import table_path
 
 
@@ -17,3 +18,21 @@ def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """Fingerprint (16 hex digits) and near-duplicate component of every document."""
     found = simhash.near_duplicates(_read(spark, root, "documents"))
     return found.select("doc_id", F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Words of every document, how many of them stand in earlier documents too, and a digest of the rest."""
+    cut = repeats.remove_repeats(_read(spark, root, "documents").select("doc_id", "text"))
+    return cut.select(
+        "row.doc_id", (F.size(words(F.col("kept_text"))) + F.col("n_removed")).alias("n_words"), "n_removed",
+        F.sha2(F.array_join(words(F.col("kept_text")), " "), 256).alias("kept_sha256"))
+
+
+def piece_round_trip(spark: SparkSession, root: str) -> DataFrame:
+    """Number and digest of every document's piece ids, and a digest of the text they decode to."""
+    model = pieces.default_model()
+    ids = _read(spark, root, "documents").select("doc_id", pieces.encode(F.col("text"), model).alias("ids"))
+    return ids.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2(pieces.decode(F.col("ids"), model), 256).alias("decoded_sha256"))
