@@ -80,11 +80,16 @@ class PieceModel:
     def _bytes(self) -> list[int]:
         return [self._library.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
 
+    @cached_property
+    def _breaks(self) -> bool:
+        """True if no piece holds a line break, so that merges never cross one."""
+        lib = self._library
+        return not any("\n" in lib.id_to_piece(i) for i in range(lib.get_piece_size()))
+
     @cached_property
     def _pattern(self) -> re.Pattern:
-        """Words with the spaces before them. Control blanks that no piece holds stand alone."""
-        held = {c for i in range(self._library.get_piece_size()) if not self._library.is_byte(i) for c in self._library.id_to_piece(i)}
-        single = "".join(re.escape(c) for c in "\n\t\r" if c not in held)
+        """Words with the spaces before them; line breaks that no piece holds stand alone."""
+        single = "\n" if self._breaks else ""
         return re.compile(f"{SPACE}*[^{SPACE}{single}]+|{SPACE}+" + (f"|[{single}]" if single else ""))
 
     @cached_property
@@ -158,12 +163,18 @@ class PieceModel:
         raw = ids.tobytes()
         return [raw[4 * a : 4 * b] for a, b in zip([0, *stops[:-1]], stops)]
 
+    def _cut(self, text: str) -> list[str]:
+        """The words of a text, each with the spaces before it as marks."""
+        if self._breaks and text[0] != " " and "  " not in text and SPACE not in text:
+            return (SPACE + text.replace(" ", " " + SPACE).replace("\n", " \n ")).split(" ")
+        return self._pattern.findall(SPACE + text.replace(" ", SPACE))
+
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """The ids of each whole text; none for a null or empty text."""
         out: list[np.ndarray] = []
         held, size = [], 0
         for i, text in enumerate(texts):
-            held.append(self._pattern.findall(SPACE + text.replace(" ", SPACE)) if text else [])
+            held.append(self._cut(text) if text else [])
             size += len(text or "")
             if size >= _AT_ONCE or i == len(texts) - 1:
                 new = list(set().union(*held) - self._known.keys())

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offerscope.llm import pieces, repeats, simhash
+from offerscope.llm import mixing, pieces, repeats, rules, simhash
 from offerscope.llm.words import words
 from offerscope.sources.tables import table_path
 
@@ -36,3 +36,17 @@ def piece_round_trip(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2(pieces.decode(F.col("ids"), model), 256).alias("decoded_sha256"))
+
+
+def source_mixture(spark: SparkSession, root: str) -> DataFrame:
+    """Words that a mixture takes from every document, with the sources weighted 5, 2, 1 and so on."""
+    docs = _read(spark, root, "documents").select("doc_id", "source", "text")
+    copies = mixing.mix(docs, mixing.cycled_weights(docs))
+    taken = F.sum(F.when(F.col("shard").isNotNull(), F.col("words")).otherwise(0))
+    return copies.groupBy("source_no", "document", F.col("row.doc_id").alias("doc_id"), "size", "source_size", "target").agg(
+        taken.alias("taken")).select("doc_id", "size", "source_size", "target", "taken")
+
+
+def quality_rules(spark: SparkSession, root: str) -> DataFrame:
+    """Length, symbols and repetition of every document, and whether the quality rules keep it."""
+    return rules.judge(_read(spark, root, "documents"))
