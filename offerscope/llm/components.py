@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offerscope.llm.storage import store
+from offerscope.llm.storage import discard, store
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -40,7 +40,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     )
     mark = _mark(edges)
     while mark[0]:
-        edges = store(_small_star(store(_large_star(edges), "edges")), "edges")
+        larger = store(_large_star(edges), "edges")
+        discard(edges)
+        edges = store(_small_star(larger), "edges")
+        discard(larger)
         last, mark = mark, _mark(edges)
         if mark == last:
             break

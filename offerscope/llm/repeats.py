@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from offerscope.llm.storage import store
+from offerscope.llm.storage import discard, store
 from offerscope.llm.words import word_bytes
 
 ANCHOR_WORDS = 6
@@ -162,8 +162,8 @@ def _indexed_windows(window: int):
             n = np.diff(at, append=len(doc))
             known, unknown = known[at], ~known[at]
             yield pa.RecordBatch.from_arrays([
-                pa.array(np.where(known, _spread(doc[at], start[at]), key[at])),
-                pa.array(check[at]),
+                pa.array(key[at], mask=known),
+                pa.array(check[at], mask=known),
                 pa.array(doc[at]),
                 pa.array(start[at].astype(np.int32)),
                 pa.array(n.astype(np.int32)),
@@ -186,14 +186,16 @@ def find_factors(docs: DataFrame, window: int = 13, id_col: str = "doc_id", text
     runs = texts.mapInArrow(_anchored_runs(window), _RUNS).withColumn("docs", F.sum("docs").over(same))
     runs = store(runs.where("docs > 1 and n > 0").groupBy("doc_id").agg(F.collect_list(F.struct("start", "n")).alias("runs")),
                  "shared-runs")
+    windows = store(texts.join(runs, "doc_id").mapInArrow(_indexed_windows(window), _WINDOWS), "windows")
     same = Window.partitionBy("key", "check")
-    windows = texts.join(runs, "doc_id").mapInArrow(_indexed_windows(window), _WINDOWS).withColumn(
-        "first", F.min(F.struct("doc_id", "start")).over(same))
-    found = windows.where("ref_doc is not null or first.doc_id < doc_id").select(
-        "doc_id", "start", "n", F.coalesce("ref_doc", "first.doc_id").alias("ref_doc"),
-        F.coalesce("ref_start", "first.start").alias("ref_start"))
-    return store(found.groupBy("doc_id").agg(F.collect_list(F.struct("start", "n", "ref_doc", "ref_start")).alias("found")),
+    open_ = windows.where("ref_doc is null").select("key", "check", "doc_id", "start").withColumn(
+        "first", F.min(F.struct("doc_id", "start")).over(same)).where("first.doc_id < doc_id")
+    found = windows.where("ref_doc is not null").select("doc_id", "start", "n", "ref_doc", "ref_start").union(
+        open_.select("doc_id", "start", F.lit(1), "first.doc_id", "first.start"))
+    found = store(found.groupBy("doc_id").agg(F.collect_list(F.struct("start", "n", "ref_doc", "ref_start")).alias("found")),
                  "repeated-windows")
+    discard(windows)
+    return found
 
 
 def _factored(text: str, found: np.ndarray, window: int) -> tuple[str, int, list[dict]]:
