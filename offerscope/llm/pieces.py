@@ -7,7 +7,7 @@ import re
 from functools import cached_property
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
@@ -15,8 +15,8 @@ from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 SPACE = "▁"
 _NONE = np.iinfo(np.int64).max
 #: Characters of text that a task cuts into words at once, and words whose ids it remembers.
-_AT_ONCE = 1 << 21
-_REMEMBERED = 800_000
+_AT_ONCE = 1 << 20
+_REMEMBERED = 300_000
 
 
 class PieceModel:
@@ -169,9 +169,9 @@ class PieceModel:
             return (SPACE + text.replace(" ", " " + SPACE).replace("\n", " \n ")).split(" ")
         return self._pattern.findall(SPACE + text.replace(" ", SPACE))
 
-    def encode(self, texts: list[str | None]) -> list[np.ndarray]:
-        """The ids of each whole text; none for a null or empty text."""
-        out: list[np.ndarray] = []
+    def encode_all(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in one array, and where each text's ids end; none for a null or empty text."""
+        ids: list[bytes] = []
         held, size = [], 0
         for i, text in enumerate(texts):
             held.append(self._cut(text) if text else [])
@@ -182,9 +182,13 @@ class PieceModel:
                     self._known.clear()
                     new = list(set().union(*held))
                 self._known.update(zip(new, self.merge_words(new) if new else []))
-                out += [np.frombuffer(b"".join(map(self._known.__getitem__, words)), "<i4") for words in held]
+                ids += [b"".join(map(self._known.__getitem__, words)) for words in held]
                 held, size = [], 0
-        return out
+        return np.frombuffer(b"".join(ids), "<i4"), np.cumsum([len(x) // 4 for x in ids], dtype=np.int64)
+
+    def encode(self, text: str | None) -> list[int]:
+        """The ids of one text."""
+        return self.encode_all([text])[0].tolist()
 
     @cached_property
     def _surfaces(self) -> list[bytes]:
@@ -195,12 +199,10 @@ class PieceModel:
             for i in range(lib.get_piece_size())
         ]
 
-    def decode(self, ids: np.ndarray | None) -> str:
+    def decode(self, ids: list[int]) -> str:
         """The text of a sequence of ids, without the space that encoding puts in front."""
-        if ids is None or not len(ids):
-            return ""
-        raw = b"".join(map(self._surfaces.__getitem__, ids.tolist()))
-        if raw[:1] == b" " and not self._library.is_unknown(int(ids[0])):
+        raw = b"".join(map(self._surfaces.__getitem__, ids))
+        if raw[:1] == b" " and not self._library.is_unknown(ids[0]):
             raw = raw[1:]
         return raw.decode("utf-8", "replace")
 
@@ -213,9 +215,10 @@ def default_model() -> PieceModel:
 def encode(text: Column, model: PieceModel) -> Column:
     """Ids of each whole text as array<int>; an empty array for null and empty texts."""
 
-    @F.pandas_udf("array<int>")
-    def of(texts: pd.Series) -> pd.Series:
-        return pd.Series(model.encode(texts.tolist()), dtype=object)
+    @F.arrow_udf("array<int>")
+    def of(texts: pa.Array) -> pa.Array:
+        ids, ends = model.encode_all(texts.to_pylist())
+        return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]), pa.int32()), pa.array(ids))
 
     return of(text)
 
@@ -223,8 +226,8 @@ def encode(text: Column, model: PieceModel) -> Column:
 def decode(ids: Column, model: PieceModel) -> Column:
     """The text of each array of ids; empty for null and empty arrays."""
 
-    @F.pandas_udf("string")
-    def of(rows: pd.Series) -> pd.Series:
-        return pd.Series([model.decode(r) for r in rows], dtype=object)
+    @F.arrow_udf("string")
+    def of(rows: pa.Array) -> pa.Array:
+        return pa.array((model.decode(row.values.to_numpy().tolist() if row.is_valid else []) for row in rows), pa.string())
 
     return of(ids)
