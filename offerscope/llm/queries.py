@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offerscope.llm import mixing, pieces, repeats, rules, simhash
+from offerscope.llm import archive, chat, grades
+from offerscope.llm import main_text as extraction
+from offerscope.llm import mixing, neighbours, pieces, repeats, rules, simhash
+from offerscope.llm.storage import new_path
 from offerscope.llm.words import words
 from offerscope.sources.tables import table_path
 
@@ -50,3 +53,46 @@ def source_mixture(spark: SparkSession, root: str) -> DataFrame:
 def quality_rules(spark: SparkSession, root: str) -> DataFrame:
     """Length, symbols and repetition of every document, and whether the quality rules keep it."""
     return rules.judge(_read(spark, root, "documents"))
+
+
+def chat_format(turns: DataFrame) -> DataFrame:
+    """Format conversations and describe what can be read back: their turns and what a model learns from them."""
+    formatted = chat.format_replies(chat.turn_replies(turns))
+    back = formatted.select(
+        F.col("tree").alias("conv_id"), chat.read_turns(F.col("conversation")).alias("turns"),
+        F.array_join(chat.read_learned(F.col("conversation"), F.col("loss_mask")), "").alias("learned"),
+        F.length("conversation").cast("long").alias("formatted_chars"))
+    listed = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    return back.select(
+        "conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(listed, 256).alias("turns_sha256"),
+        F.length("learned").cast("long").alias("loss_chars"), F.sha2("learned", 256).alias("loss_sha256"), "formatted_chars")
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The five nearest vectors found for every fiftieth vector."""
+    return neighbours.nearest(_read(spark, root, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def web_archive(spark: SparkSession, root: str) -> DataFrame:
+    """Write all pages to web archives, read them back, and list each record's payload and what it revisits."""
+    path = new_path(spark, "archive")
+    archive.write_archive(_read(spark, root, "pages").select("page_id", "url", F.col("html").alias("payload")), path)
+    return archive.read_archive(spark, path).where("is_last").select(
+        archive.page_of(F.col("record_id")).alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        archive.page_of(F.col("refers_to")).alias("refers_to"))
+
+
+def main_text(spark: SparkSession, root: str) -> DataFrame:
+    """The article text of every page, without menus, adverts and other boilerplate."""
+    pages = _read(spark, root, "pages").select("page_id", "url", extraction.main_text(F.col("html")).alias("text"))
+    return pages.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def document_grades(spark: SparkSession, root: str) -> DataFrame:
+    """Expected grade of every document (0 toxic, 1 poor, 2 good) and whether it is more likely good than not."""
+    docs, labels = _read(spark, root, "documents"), _read(spark, root, "labels")
+    rating = F.expr("case when toxic = 1 then 0 when toxic = 0 and quality in (0, 1) then quality + 1 end")
+    model = grades.fit_on_ratings(docs, labels.select("doc_id", rating.cast("int").alias("grade")))
+    return grades.grade(docs, model).select(
+        "doc_id", "expected_grade", F.col("chances")[0].alias("p_not_toxic"), F.col("chances")[1].alias("p_good"),
+        (F.col("chances")[1] >= 0.5).alias("kept"))
