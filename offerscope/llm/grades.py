@@ -55,7 +55,7 @@ class GradeModel:
 
 
 def fit(texts: list[str | None], grades: np.ndarray, n_grades: int, min_texts: int = 5, penalty: float = 1e-3,
-        steps: int = 300, rate: float = 0.05) -> GradeModel:
+        steps: int = 600, rate: float = 0.05) -> GradeModel:
     """Fit by gradient steps (Adam) on the mean log-likelihood with an L2 penalty.
 
     Features in fewer than ``min_texts`` texts are left out. Without examples the model gives

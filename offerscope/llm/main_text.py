@@ -81,7 +81,7 @@ def score(text: str, linked: int, element: Element) -> float:
     """How much a block looks like article text (above 0) or boilerplate (below 0)."""
     words = text.count(" ") + 1
     links = linked / max(1, len(text))
-    return (8.0 * element.article - 30.0 * element.boilerplate - 5.0 * links + min(words / 10, 4.0)
+    return (8.0 * element.article - 30.0 * element.boilerplate - 5.0 * links + min(words / 5, 6.0)
             + 0.5 * (text[-1] in ".!?:\"'") - 1.5 + 1.0 * (element.tag in ("h1", "h2", "h3", "blockquote", "pre")))
 
 

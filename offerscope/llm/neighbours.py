@@ -7,8 +7,6 @@ into the buckets of its next closest axes, and all candidates found are ranked b
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -71,7 +69,9 @@ def _best_of_block(k: int):
         found: list[list[np.ndarray]] = [[], [], []]
         if queries.num_rows and points.num_rows:
             q, p = _matrix(queries), _matrix(points)
-            q_ids, p_ids = queries.column("vec_id").to_numpy(), points.column("vec_id").to_numpy()
+            q_ids = queries.column("vec_id").to_numpy()
+            p_ids, once = np.unique(points.column("vec_id").to_numpy(), return_index=True)
+            p = p[once]
             q_norms, p_norms = np.sqrt((q * q).sum(axis=1)), np.sqrt((p * p).sum(axis=1))
             for i in range(len(q)):
                 rough = (p @ q[i]) / (p_norms * q_norms[i])

@@ -241,3 +241,12 @@ def remove_repeats(docs: DataFrame, window: int = 13, id_col: str = "doc_id", te
     found = find_factors(docs, window, id_col, text_col)
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
     return rows.join(found, "doc_id", "left").withColumn("cut", cut(F.col("row").getField(text_col), "found")).select("row", "cut.*")
+
+
+def without_repeats(docs: DataFrame, window: int = 13) -> DataFrame:
+    """``docs`` (``doc_id``, ``text`` and others) with repeated passages cut out of the texts.
+
+    A document of which no word is left is dropped, unless it had none to begin with.
+    """
+    cut = remove_repeats(docs, window).where("n_removed = 0 or kept_text rlike '[^\\\\x20\\\\x09-\\\\x0D]'")
+    return cut.select(*[(F.col("kept_text") if c == "text" else F.col("row").getField(c)).alias(c) for c in docs.columns])
