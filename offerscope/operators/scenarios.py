@@ -185,14 +185,15 @@ def score_scenarios(offers: DataFrame, scenarios: DataFrame, signals: DataFrame,
     """Score every scenario against its windowed baseline and nearest constraint.
 
     Result: ``SCORED_COLUMNS`` plus ``generosity``, ``coverage``, ``penalty``, ``boost``,
-    ``insight``, ``base_profit`` and ``reward``. Scenarios whose cell has no rows in the window
-    keep their row with NULL measures.
+    ``insight``, ``base_profit`` and ``reward``. Scenarios whose cell has no rows in the window,
+    and those without a generosity, keep their row with NULL measures, the baseline's included.
     """
     base = scenario_baselines(offers, scenarios)
     matched = match_constraints(scenarios, signals, aliases, ["scenario_id"])
     df = (scenarios.select("scenario_id", "generosity", "coverage")
           .join(base, "scenario_id", "left").join(matched, "scenario_id", "left"))
-    df = df.withColumns(baseline_measures(F.col("rate0"), F.col("reward"), F.col("customers"), F.col("incr"), model))
+    reached = F.when(F.col("generosity").isNotNull(), F.col("customers"))
+    df = df.withColumns(baseline_measures(F.col("rate0"), F.col("reward"), reached, F.col("incr"), model))
     return score(df, model)
 
 

@@ -97,13 +97,16 @@ def effectiveness_dashboard(spark: SparkSession, root: str, start: dt.date | str
     headline KPI row.
     """
     selection = slice_offers(filter_dates(read_offer_history(spark, root), start, end), **filters)
-    job = "effectiveness_dashboard"
-    cube = write_table(effectiveness_cube(selection), output_path(spark, job, root, "cube"))
-    write_table(_funnel(cube), output_path(spark, job, root, "funnel"))
-    write_table(_trend(cube, "week"), output_path(spark, job, root, "weekly_rate_trend"))
-    write_table(_trend(cube, "month"), output_path(spark, job, root, "monthly_rate_trend"))
-    write_table(_bands(cube), output_path(spark, job, root, "reward_bands"))
-    write_table(_breakdowns(cube), output_path(spark, job, root, "breakdowns"))
+
+    def path(table: str) -> str:
+        return output_path(spark, "effectiveness_dashboard", root, table, start=start, end=end, **filters)
+
+    cube = write_table(effectiveness_cube(selection), path("cube"))
+    write_table(_funnel(cube), path("funnel"))
+    write_table(_trend(cube, "week"), path("weekly_rate_trend"))
+    write_table(_trend(cube, "month"), path("monthly_rate_trend"))
+    write_table(_bands(cube), path("reward_bands"))
+    write_table(_breakdowns(cube), path("breakdowns"))
     return kpis.kpi_summary(selection)
 
 
@@ -112,5 +115,5 @@ def roi_enrichment_run(spark: SparkSession, root: str) -> DataFrame:
     return each row's send_id and measures from the stored table."""
     enriched = roi.enrich_with_roi(read_offer_history(spark, root)).withColumn(
         "send_month", F.date_format("send_ts", "yyyy-MM"))
-    stored = write_table(enriched, output_path(spark, "roi_enrichment", root, "enriched_history"), ["send_month"])
+    stored = write_table(enriched.hint("rebalance", F.col("send_month")), output_path(spark, "roi_enrichment", root, "enriched_history"), ["send_month"])
     return stored.select("send_id", "base_achievement", "base_incremental_revenue", "base_roi")

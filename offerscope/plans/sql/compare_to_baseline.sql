@@ -50,7 +50,7 @@ s1 AS (
          b.customers * m.coverage / 100.0 AS audience,
          CASE WHEN b.rate0 IS NOT NULL AND m.generosity IS NOT NULL
               THEN least(1.0, greatest(0.01, b.rate0 + 0.2 * (1 - exp(-0.04 * m.generosity)) + m.boost - m.penalty)) END AS rate,
-         b.rate0 * b.customers AS base_redemptions
+         CASE WHEN m.generosity IS NOT NULL THEN b.rate0 * b.customers END AS base_redemptions
   FROM matched m JOIN base b ON m.scenario_id = b.scenario_id),
 s2 AS (
   SELECT *, rate * audience AS redemptions, incr * base_redemptions * 6 AS base_revenue, base_redemptions * reward AS base_cost

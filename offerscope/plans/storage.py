@@ -1,25 +1,51 @@
-"""Writing job outputs as Parquet tables and reading them back.
+"""Job outputs as Parquet tables that can be written again while earlier results are in use.
 
-Reading back what was written ends the lineage: later steps and the caller work from the
-stored table, and a lost executor re-reads files instead of recomputing the whole job.
+``<table>/runs/<id>`` holds one complete result and is never changed; ``<table>/published``
+lists the results in the order in which they were completed. A result that a caller holds keeps
+its files when the job runs again, and readers of the table see the latest complete one.
 """
 
 from __future__ import annotations
 
+import json
+import uuid
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from offerscope.session import job_dir
 
 
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Replace the Parquet table at ``path`` with ``df`` and return the stored table."""
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if there is nothing. Damaged tables raise an error."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
 
 
-def output_path(spark: SparkSession, job: str, root: str, table: str) -> str:
-    """Where ``job`` run over the tables in ``root`` keeps ``table``."""
-    return f"{job_dir(spark, job, root)}/{table}"
+def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Store ``df`` as the new content of the table at ``path`` and return the stored result."""
+    spark, run = df.sparkSession, uuid.uuid4().hex
+    writer = df.write.partitionBy(*partition_by) if partition_by else df.write
+    writer.parquet(f"{path}/runs/{run}")
+    spark.range(1).select(F.current_timestamp().alias("at"), F.lit(run).alias("run")).coalesce(1).write.mode("append").parquet(
+        f"{path}/published")
+    return spark.read.parquet(f"{path}/runs/{run}")
+
+
+def read_latest(spark: SparkSession, path: str) -> DataFrame | None:
+    """The latest result that :func:`write_table` completed at ``path``, if any."""
+    published = read_if_exists(spark, f"{path}/published")
+    if published is None:
+        return None
+    return spark.read.parquet(f"{path}/runs/{published.orderBy(F.desc('at'), 'run').first()['run']}")
+
+
+def output_path(spark: SparkSession, job: str, root: str, table: str, **options) -> str:
+    """Where ``job`` run over the tables in ``root`` keeps ``table``; runs with other options have other tables."""
+    given = {k: str(v) for k, v in sorted(options.items()) if v is not None}
+    return f"{job_dir(spark, job, json.dumps([root, given]) if given else root)}/{table}"

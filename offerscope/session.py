@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import hashlib
-import os
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -36,7 +35,7 @@ def build_session(master: str = "local[*]", app_name: str = "offerscope", shuffl
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The folder the cluster names in ``spark.checkpoint.dir``; jobs write their tables under it.
+    """The folder the cluster names in ``spark.checkpoint.dir``, for intermediate tables.
 
     When the setting is absent and Spark runs in local mode, a fresh folder is made and
     registered as the checkpoint directory. On a cluster the setting is required, because a
@@ -53,6 +52,12 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def job_dir(spark: SparkSession, job: str, source: str) -> str:
-    """A stable folder for one job's tables over one input location."""
-    tag = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12]
-    return f"{shared_dir(spark)}/offerscope/{job}/{tag}"
+    """A stable folder for one job's tables over one input, the same in every application.
+
+    Tables are kept in the folder named by ``spark.offerscope.output.dir``, or in the shared
+    folder if that is not set. ``source`` is taken as it is written, so a URI names the same input
+    whatever the working directory.
+    """
+    base = spark.conf.get("spark.offerscope.output.dir", None) or shared_dir(spark)
+    tag = hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:12]
+    return f"{base.rstrip('/')}/offerscope/{job}/{tag}"

@@ -1,9 +1,8 @@
-"""Continuous feed upsert: each landing file is applied to the merged history once.
+"""Continuous feed upsert: landing files are merged into the history as they arrive.
 
-Every micro-batch goes through the same batch-level merge as the one-off ingest. That merge
-skips batches recorded in its ledger and resolves each ``send_id`` by the highest
-``(batch_id, line_no)``, so a file landing after a later batch still loses to it, and replays
-after a restart change nothing.
+Every micro-batch goes through the same merge as the one-off ingest. It resolves each ``send_id``
+by the highest ``(batch_id, line_no)``, so a batch may arrive in several files, a file that lands
+after a later batch still loses to it, and replays after a restart change nothing.
 """
 
 from __future__ import annotations

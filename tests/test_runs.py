@@ -5,8 +5,8 @@ from __future__ import annotations
 import os
 
 from offerscope.operators import breakdowns, kpis, trends
-from offerscope.plans import runs
-from offerscope.plans.storage import output_path
+from offerscope.plans import runs, scenarios
+from offerscope.plans.storage import output_path, read_latest, write_table
 from offerscope.sources.tables import read_offer_history
 from offerscope.operators.filters import filter_dates, slice_offers
 from tests.frames import assert_same_rows
@@ -18,7 +18,8 @@ def test_dashboard_tables_equal_direct_reports(spark):
     sel = slice_offers(filter_dates(read_offer_history(spark, root), "2023-03-01", "2024-06-30"), region="North")
 
     def stored(name):
-        return spark.read.parquet(output_path(spark, "effectiveness_dashboard", root, name)).toPandas()
+        return read_latest(spark, output_path(spark, "effectiveness_dashboard", root, name, start="2023-03-01", end="2024-06-30",
+                                              region="North")).toPandas()
 
     assert_same_rows(stored("funnel"), kpis.funnel(sel).toPandas())
     assert_same_rows(stored("weekly_rate_trend"), trends.rate_trend(sel, "week").toPandas())
@@ -33,3 +34,24 @@ def test_roi_enrichment_keeps_every_row(spark):
     root = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     out = runs.roi_enrichment_run(spark, root)
     assert out.count() == read_offer_history(spark, root).count()
+
+
+def test_an_earlier_result_stays_readable_after_a_rerun(spark):
+    path = output_path(spark, "rerun", "somewhere", "numbers")
+    first = write_table(spark.range(3), path)
+    second = write_table(spark.range(5), path)
+    assert (first.count(), second.count(), read_latest(spark, path).count()) == (3, 5, 5)
+    assert read_latest(spark, f"{path}-none") is None
+
+
+def test_tables_of_other_inputs_and_options_have_other_places(spark):
+    places = [output_path(spark, "job", root, "t", **options) for root, options in
+              [("s3://a/b", {}), ("s3://a/b/", {}), ("s3://a/c", {}), ("s3://a/b", {"region": "North"}), ("s3://a/b", {"region": None})]]
+    assert places[0] == places[1] == places[4] and len(set(places)) == 3
+
+
+def test_scoring_run_stores_comparison_and_cost_flow(spark):
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    scored = scenarios.scenario_scoring_run(spark, root).count()
+    for table, rows in (("comparison", 4), ("cost_flow", 6)):
+        assert read_latest(spark, output_path(spark, "scenario_scoring", root, table)).count() == rows * scored
