@@ -26,6 +26,12 @@ def display_label(col: str | Column) -> Column:
     return F.translate(_c(col), "_", " ")
 
 
+def canonical_name(col: str | Column) -> Column:
+    """One spelling for a name written in several ways: ``cash_back``, ``Cash Back `` → ``Cash_Back``."""
+    words = F.regexp_replace(F.trim(_c(col)), r"[_\s]+", " ")
+    return F.translate(F.initcap(words), " ", "_")
+
+
 def has_keyword(text: str | Column, words: tuple[str, ...]) -> Column:
     """True when the lower-cased text contains any of ``words`` (NULL text gives NULL)."""
     low = F.lower(_c(text))

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from offerscope.functions.text import canonical_name
 from offerscope.operators.scenarios import CELL, DEFAULT_MODEL, ResponseModel, match_constraints, score
 
 # Elasticities tried by the curve fit: 0.005, 0.010, … 0.300.
@@ -172,39 +173,51 @@ def customer_profiles(offers: DataFrame, prior_offers: float = 20.0) -> DataFram
     return prof.select("customer_id", "segment", "subcategory", F.coalesce(lift, F.lit(1.0)).alias("lift"))
 
 
-def next_best_offer(offers: DataFrame, baselines: DataFrame, signals: DataFrame, aliases: DataFrame,
-                    model: ResponseModel = DEFAULT_MODEL) -> DataFrame:
+def offer_candidates(offers: DataFrame, signals: DataFrame, aliases: DataFrame, model: ResponseModel = DEFAULT_MODEL,
+                     prior_offers: float = 200.0) -> DataFrame:
+    """Every offer type at generosity 5 … 100 for each (segment, subcategory), scored without a customer.
+
+    ``offers`` must spell each offer type in one way. A cell's redemption rate is shrunk toward
+    its offer type's overall rate by ``prior_offers`` pseudo-offers, so a handful of lucky sends
+    cannot win. ``reward_paid`` is the share of the cell's most generous reward that the level
+    stands for, raised by the penalty.
+    """
+    rated = offers.where(_cell_present()).groupBy(*CELL).agg(
+        F.count("redeemed").alias("n"), F.sum("redeemed").alias("r"), F.avg("reward_usd").alias("reward"),
+        F.max(F.when(F.col("reward_usd") >= 0, F.col("reward_usd"))).alias("top_reward"))
+    overall = rated.groupBy("offer_type").agg((F.sum("r") / F.sum("n")).alias("type_rate"))
+    shrunk = (F.coalesce("r", F.lit(0)) + prior_offers * F.col("type_rate")) / (F.col("n") + prior_offers)
+    cells = rated.join(overall, "offer_type").withColumn("rate0", shrunk)
+    grid = cells.select(*CELL, "rate0", "reward", "top_reward", F.lit(1).alias("customers"), F.lit(100).alias("coverage"),
+                        F.explode(F.sequence(F.lit(5), F.lit(100), F.lit(5))).alias("generosity"))
+    matched = match_constraints(grid, signals, aliases, CELL + ["generosity"])
+    scored = score(grid.join(matched, CELL + ["generosity"], "left"), model)
+    paid = F.col("top_reward") * F.col("generosity") / 100.0 * (F.lit(1.0) + F.col("penalty"))
+    return scored.select(*CELL, "generosity", "rate0", "rate", paid.alias("reward_paid")).where(
+        "rate is not null and reward_paid is not null")
+
+
+def next_best_offer(offers: DataFrame, signals: DataFrame, aliases: DataFrame, model: ResponseModel = DEFAULT_MODEL) -> DataFrame:
     """For each customer, the offer type and generosity with the best expected payback.
 
-    Candidates are every offer type of the customer's (segment, favourite subcategory) cells at
-    generosity 5 … 100 (one row per offer type and level per customer), scored per targeted
-    customer with the scenario rules and the customer's lift on the response rate. The reward
-    paid at generosity ``g`` is ``g``% of the cell's most generous reward, matching how the
-    history's generosity levels are defined. Payback is expected incremental revenue minus
+    Candidates are those of the customer's segment and favourite subcategory, scored with the
+    customer's lift on the response rate. Payback is expected incremental revenue minus
     expected reward cost; ties go to the lower generosity, then the offer type that sorts
-    first. Customers without a scorable cell get no row.
+    first. Spelling variants of an offer type count as one. Customers without a scorable cell
+    get no row. The candidates of a segment and subcategory travel as one array, so each customer
+    is joined once.
     """
-    lo, hi, step = 5, 100, 5
-    grid = baselines.select(*CELL, "rate0", "reward", F.lit(1).alias("customers"),
-                            F.explode(F.sequence(F.lit(lo), F.lit(hi), F.lit(step))).alias("generosity"))
-    grid = grid.withColumn("coverage", F.lit(100))
-    matched = match_constraints(grid, signals, aliases, CELL + ["generosity"])
-    per_cell = score(grid.join(matched, CELL + ["generosity"], "left"), model).select(
-        *CELL, "generosity", "rate0", "reward", "rate", "penalty")
-    top = (offers.where(_cell_present() & (F.col("reward_usd") >= 0))
-           .groupBy(*CELL).agg(F.max("reward_usd").alias("top_reward")))
-    prof = customer_profiles(offers)
-    cand = prof.join(per_cell, ["segment", "subcategory"]).join(top, CELL)
-    rpr = F.lit(model.revenue_per_redemption)
-    rate_c = F.least(F.lit(1.0), F.col("rate") * F.col("lift"))
-    base_c = F.least(F.lit(1.0), F.col("rate0") * F.col("lift"))
-    reward_at_g = F.col("top_reward") * F.col("generosity") / 100.0
-    payback = rpr * (rate_c - base_c) - rate_c * reward_at_g * (F.lit(1.0) + F.col("penalty"))
-    cand = cand.withColumns({"expected_rate": rate_c, "expected_payback": payback}).where(
-        F.col("expected_payback").isNotNull())
-    order = F.struct((-F.col("expected_payback")).alias("p"), F.col("generosity").alias("g"),
-                     F.col("offer_type").alias("t"))
-    best = cand.groupBy("customer_id").agg(
-        F.min_by(F.struct("segment", "subcategory", "offer_type", "generosity", "expected_rate", "expected_payback",
-                          "lift"), order).alias("_b"))
-    return best.select("customer_id", "_b.*")
+    offers = offers.withColumn("offer_type", canonical_name("offer_type"))
+    choices = offer_candidates(offers, signals, aliases, model).groupBy("segment", "subcategory").agg(
+        F.collect_list(F.struct("offer_type", "generosity", "rate0", "rate", "reward_paid")).alias("choices"))
+
+    def expected(choice: Column) -> Column:
+        rate, base = (F.least(F.lit(1.0), choice[c] * F.col("lift")) for c in ("rate", "rate0"))
+        payback = F.lit(model.revenue_per_redemption) * (rate - base) - rate * choice["reward_paid"]
+        return F.struct((-payback).alias("loss"), choice["generosity"].alias("generosity"), choice["offer_type"].alias("offer_type"),
+                        rate.alias("expected_rate"))
+
+    best = customer_profiles(offers).join(choices, ["segment", "subcategory"]).withColumn(
+        "best", F.array_min(F.transform("choices", expected)))
+    return best.select("customer_id", "segment", "subcategory", "best.offer_type", "best.generosity", "best.expected_rate",
+                       (-F.col("best.loss")).alias("expected_payback"), "lift")

@@ -23,5 +23,4 @@ def redemption_propensity(spark: SparkSession, root: str) -> DataFrame:
 def next_best_offer(spark: SparkSession, root: str) -> DataFrame:
     """Recommended offer type and generosity per customer."""
     offers = read_offer_history(spark, root)
-    return modeling.next_best_offer(offers, sc.cell_baselines(offers), sc.constraint_signals(read_constraints(spark, root)),
-                                    read_aliases(spark, root))
+    return modeling.next_best_offer(offers, sc.constraint_signals(read_constraints(spark, root)), read_aliases(spark, root))

@@ -8,6 +8,7 @@ import os
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
+from offerscope.functions.text import canonical_name
 from offerscope.operators import modeling
 from offerscope.operators import scenarios as sc
 from offerscope.sources.tables import read_aliases, read_constraints, read_offer_history
@@ -37,14 +38,40 @@ def test_propensity_beats_chance_on_held_out_rows(spark):
 
 
 def test_next_best_offer_is_the_best_candidate(spark):
+    """Every recommendation equals the best of all candidates, worked out one by one."""
     root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     offers = read_offer_history(spark, root)
-    rec = modeling.next_best_offer(offers, sc.cell_baselines(offers), sc.constraint_signals(read_constraints(spark, root)),
-                                   read_aliases(spark, root)).toPandas()
-    assert rec["customer_id"].is_unique
-    assert rec["generosity"].between(5, 100).all()
-    assert (rec["generosity"] % 5 == 0).all()
-    assert (rec["expected_rate"].between(0, 1)).all()
-    again = modeling.next_best_offer(offers, sc.cell_baselines(offers),
-                                     sc.constraint_signals(read_constraints(spark, root)), read_aliases(spark, root)).toPandas()
-    assert rec.sort_values("customer_id").reset_index(drop=True).equals(again.sort_values("customer_id").reset_index(drop=True))
+    signals, aliases = sc.constraint_signals(read_constraints(spark, root)), read_aliases(spark, root)
+    named = offers.withColumn("offer_type", canonical_name("offer_type"))
+    choices = {}
+    for c in modeling.offer_candidates(named, signals, aliases).collect():
+        choices.setdefault((c.segment, c.subcategory), []).append(c)
+    expected = {}
+    for p in modeling.customer_profiles(named).collect():
+        scored = []
+        for c in choices.get((p.segment, p.subcategory), []):
+            rate = min(1.0, c.rate * p.lift)
+            scored.append((-(6 * (rate - min(1.0, c.rate0 * p.lift)) - rate * c.reward_paid), c.generosity, c.offer_type))
+        if scored:
+            expected[p.customer_id] = min(scored)
+    rows = modeling.next_best_offer(offers, signals, aliases).collect()
+    assert {r.customer_id for r in rows} == set(expected) and len(rows) == len(expected)
+    for r in rows:
+        loss, generosity, offer_type = expected[r.customer_id]
+        assert (r.generosity, r.offer_type) == (generosity, offer_type) and abs(r.expected_payback + loss) < 1e-9
+    assert {r.offer_type for r in rows} <= {"Cash_Back", "Percent_Off", "Bonus_Points", "Free_Item"}
+
+
+def test_few_lucky_sends_do_not_win(spark):
+    """Invented history: one offer type redeemed twice out of two sends, another half of 400 times."""
+    day = "timestamp_ntz'2024-01-01'"
+    rows = spark.range(402).selectExpr(
+        "id as send_id", "concat('c', id % 50) as customer_id", "'Food' as subcategory", "'Gold' as segment",
+        "case when id < 2 then 'Cash_Back' else 'Free_Item' end as offer_type", f"{day} as send_ts", "1.0D as reward_usd",
+        "int(id < 2 or id % 2 = 0) as redeemed")
+    more = rows.where("send_id >= 2").withColumns({"subcategory": F.lit("Fuel"), "offer_type": F.lit("Cash_Back"), "redeemed": F.lit(0)})
+    none = spark.createDataFrame([], "constraint_id long, subcategory string, segment string, offer_type string, level double, "
+                                     "penalty double, boost double, ideal_low int, ideal_high int, insight string")
+    aliases = spark.createDataFrame([], "subcategory string, constraint_subcategory string")
+    rates = {c.offer_type: c.rate0 for c in modeling.offer_candidates(rows.union(more), none, aliases).where("subcategory = 'Food'").collect()}
+    assert rates["Cash_Back"] < 0.05 and abs(rates["Free_Item"] - 0.5) < 0.01
