@@ -1,10 +1,9 @@
 """Per-customer ordered features that stay balanced when one customer holds a large share of rows.
 
-A customer's offers are processed in day-sized chunks: the window runs over
-``(customer_id, day)`` partitions, and what earlier days contribute comes from a per
-customer-day aggregate (one row per active day) carried forward with a window over
-``customer_id``. A shared card with millions of offers is therefore spread over as many tasks
-as it has active days, and no window ever holds all of one customer's rows.
+A customer's offers are cut into chunks that follow their order: by start time and a range of
+send ids, or by the minute sent. Windows run within a chunk, and what earlier chunks contribute
+comes from one summary row per chunk, carried forward per customer. A shared card with a large
+share of all offers is therefore spread over many tasks, even if all its offers start on one day.
 
 Exact repeats of a row (same ``send_id``) are never "earlier" than each other: values that
 look back past the current row are taken from the first copy of each ``(order key, send_id)``.
@@ -16,6 +15,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+# Send ids that offers with one start time may span before they are cut into another chunk.
+CHUNK_SENDS = 1_000_000
+
+
 def _first_copy(w) -> Column:
     prev_id = F.lag("send_id", 1).over(w)
     return prev_id.isNull() | (prev_id != F.col("send_id"))
@@ -33,21 +36,20 @@ def with_earlier_overlap(offers: DataFrame, carry: DataFrame | None = None) -> D
     are not in ``offers``: the latest end, and latest end of a redeemed offer, among offers of
     the customer that start before every row of ``offers``.
     """
-    dated = offers.where(F.col("start_ts").isNotNull()).withColumn("_day", F.to_date("start_ts"))
-    undated = offers.where(F.col("start_ts").isNull()).withColumns(
-        {"collision": F.lit(False), "collision_redeemed_together": F.lit(False)})
+    chunk = ["customer_id", "start_ts", "_range"]
+    ranged = offers.withColumn("_range", F.floor(F.col("send_id") / CHUNK_SENDS))
 
     red_end = F.when(F.col("redeemed") == 1, F.col("end_ts"))
-    days = (dated.groupBy("customer_id", "_day")
-            .agg(F.max("end_ts").alias("_d_end"), F.max(red_end).alias("_d_red_end")))
-    before = Window.partitionBy("customer_id").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
-    carried = days.select("customer_id", "_day", F.max("_d_end").over(before).alias("_p_end"),
-                          F.max("_d_red_end").over(before).alias("_p_red_end"))
+    chunks = ranged.where(F.col("start_ts").isNotNull()).groupBy(*chunk).agg(
+        F.max("end_ts").alias("_d_end"), F.max(red_end).alias("_d_red_end"))
+    before = Window.partitionBy("customer_id").orderBy("start_ts", "_range").rowsBetween(Window.unboundedPreceding, -1)
+    carried = chunks.select(*chunk, F.max("_d_end").over(before).alias("_p_end"),
+                            F.max("_d_red_end").over(before).alias("_p_red_end"))
 
-    w = Window.partitionBy("customer_id", "_day").orderBy("start_ts", "send_id")
+    w = Window.partitionBy(*chunk).orderBy("send_id")
     prior = w.rowsBetween(Window.unboundedPreceding, -1)
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    step1 = dated.withColumns({
+    step1 = ranged.withColumns({
         "_first": _first_copy(w),
         "_m": F.max("end_ts").over(prior),
         "_m_red": F.max(red_end).over(prior),
@@ -56,7 +58,7 @@ def with_earlier_overlap(offers: DataFrame, carry: DataFrame | None = None) -> D
         "_w_end": F.max(F.when(F.col("_first"), F.col("_m"))).over(upto),
         "_w_red_end": F.max(F.when(F.col("_first"), F.col("_m_red"))).over(upto),
     })
-    joined = step2.join(carried, ["customer_id", "_day"], "left")
+    joined = step2.join(carried, chunk, "left")
     latest_end = F.greatest(F.col("_w_end"), F.col("_p_end"))
     latest_red_end = F.greatest(F.col("_w_red_end"), F.col("_p_red_end"))
     if carry is not None:
@@ -66,7 +68,7 @@ def with_earlier_overlap(offers: DataFrame, carry: DataFrame | None = None) -> D
     collision = F.coalesce(latest_end >= F.col("start_ts"), F.lit(False))
     together = F.coalesce((F.col("redeemed") == 1) & (latest_red_end >= F.col("start_ts")), F.lit(False))
     flagged = joined.withColumns({"collision": collision, "collision_redeemed_together": together})
-    return flagged.select(*offers.columns, "collision", "collision_redeemed_together").unionByName(undated)
+    return flagged.select(*offers.columns, "collision", "collision_redeemed_together")
 
 
 def with_previous_offer(offers: DataFrame, cols: list[str], source: DataFrame | None = None) -> DataFrame:
@@ -75,25 +77,25 @@ def with_previous_offer(offers: DataFrame, cols: list[str], source: DataFrame |
     ``send_ts`` are dropped, since they have no place in the order.
 
     ``source`` holds the same offers as ``offers`` (at least the customer, ordering and
-    ``cols`` columns); the per-day summaries are taken from it, so that when ``offers`` is an
+    ``cols`` columns); the summaries are taken from it, so that when ``offers`` is an
     expensive derived table only its cheap origin is read a second time.
     """
     cols = ["send_ts"] + [c for c in cols if c != "send_ts"]
-    dated = offers.where(F.col("send_ts").isNotNull()).withColumn("_day", F.to_date("send_ts"))
-    origin = dated if source is None else source.where(F.col("send_ts").isNotNull()).withColumn(
-        "_day", F.to_date("send_ts"))
+    minute = F.unix_date(F.to_date("send_ts")) * 1440 + F.hour("send_ts") * 60 + F.minute("send_ts")
+    dated = offers.where(F.col("send_ts").isNotNull()).withColumn("_minute", minute)
+    origin = dated if source is None else source.where(F.col("send_ts").isNotNull()).withColumn("_minute", minute)
     payload = F.struct(*[F.col(c).alias(c) for c in cols])
 
-    days = (origin.groupBy("customer_id", "_day")
+    minutes = (origin.groupBy("customer_id", "_minute")
             .agg(F.max_by(payload, F.struct("send_ts", "send_id")).alias("_last")))
-    by_day = Window.partitionBy("customer_id").orderBy("_day")
-    carried = days.select("customer_id", "_day", F.lag("_last", 1).over(by_day).alias("_p_last"))
+    by_minute = Window.partitionBy("customer_id").orderBy("_minute")
+    carried = minutes.select("customer_id", "_minute", F.lag("_last", 1).over(by_minute).alias("_p_last"))
 
-    w = Window.partitionBy("customer_id", "_day").orderBy("send_ts", "send_id")
+    w = Window.partitionBy("customer_id", "_minute").orderBy("send_ts", "send_id")
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     step1 = dated.withColumns({"_first": _first_copy(w), "_lag": F.lag(payload, 1).over(w)})
     step2 = step1.withColumn("_w_prev", F.last(F.when(F.col("_first"), F.col("_lag")), ignorenulls=True).over(upto))
-    joined = step2.join(carried, ["customer_id", "_day"], "left")
+    joined = step2.join(carried, ["customer_id", "_minute"], "left")
     prev = F.coalesce(F.col("_w_prev"), F.col("_p_last"))
     out = joined.withColumn("_prev", prev)
     return out.select(*offers.columns, *[F.col("_prev")[c].alias(f"prev_{c}") for c in cols])
