@@ -69,11 +69,15 @@ def _typed(raw: Column, kind: str) -> Column:
     return F.when(raw != "", raw)
 
 
-def read_offers(spark: SparkSession, path: str, fmt: str = "csv") -> DataFrame:
-    """The offer history from an export (``fmt='csv'``, export column names) or Parquet."""
+def read_offers(spark: SparkSession, path: str, fmt: str = "csv", multi_line: bool = False) -> DataFrame:
+    """The offer history from an export (``fmt='csv'``, export column names) or Parquet.
+
+    Large files are read by many tasks. ``multi_line`` reads exports whose quoted titles hold line
+    breaks; Spark then gives each file to one task.
+    """
     if fmt == "parquet":
         return conform(spark.read.parquet(path), OFFER_HISTORY_COLUMNS)
-    raw = spark.read.option("header", True).option("inferSchema", False).option("multiLine", True).csv(path)
+    raw = spark.read.option("header", True).option("inferSchema", False).option("multiLine", multi_line).csv(path)
     kinds = dict(OFFER_HISTORY_COLUMNS)
     cols = [_typed(F.col(src), kinds[dst]).alias(dst) for src, dst in OFFER_EXPORT_COLUMNS.items() if src in raw.columns]
     df = raw.select(*cols)
