@@ -1,78 +1,46 @@
 """Monthly lifecycle migration rates kept current by a stream.
 
-Per customer, Spark's state store keeps one entry per active month: the ordering key and
-journey of the customer's last offer that month (state is bounded by months of activity,
-however many offers a customer gets). When offers arrive, late ones included, the stateful
-step re-derives that customer's month-to-month transitions and emits only the difference:
-+1/-1 per (month, from, to) and +1 for each newly active month. A ``foreachBatch`` sink adds
-the differences to a versioned transition table, from which the monthly rates are read.
+Each micro-batch is first reduced to one row per customer and month: the stage of the customer's
+last offer that month. These rows are stored by customer bucket. For the customers it touches, a
+micro-batch compares their month-to-month transitions before and after, late offers included, and
+adds only the difference to a versioned table of transition counts, from which the rates are read.
+However many offers one customer gets, at most one row per active month is compared.
 """
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from offerscope.operators.lifecycle import MIGRATIONS
 from offerscope.functions.numeric import pct
+from offerscope.operators.lifecycle import MIGRATIONS
+from offerscope.plans.storage import read_if_exists
 from offerscope.streaming.sink import VersionedTable
 
-DELTA_SCHEMA = "month date, from_stage string, to_stage string, delta bigint"
-STATE_SCHEMA = "months array<date>, ts array<bigint>, ids array<bigint>, stages array<string>"
-
-
-def _transitions(months: dict) -> Counter:
-    out: Counter = Counter()
-    prev = None
-    for m in sorted(months):
-        stage = months[m][2]
-        if prev is not None:
-            out[(m, prev, stage)] += 1
-        prev = stage
-    return out
-
-
-def _update_customer(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    months: dict = {}
-    if state.exists:
-        m_list, ts_list, id_list, stage_list = state.get
-        months = {m: (t, i, s) for m, t, i, s in zip(m_list, ts_list, id_list, stage_list)}
-    before = dict(months)
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        pdf = pdf.assign(_ts=pdf["send_ts"].astype("datetime64[us]").astype("int64"))
-        last = pdf.sort_values(["month", "_ts", "send_id"]).groupby("month", sort=False).tail(1)
-        for m, t, i, s in zip(last["month"], last["_ts"], last["send_id"], last["customer_journey"]):
-            m = pd.Timestamp(m).date()
-            if m not in months or (t, i) > months[m][:2]:
-                months[m] = (int(t), int(i), s)
-    old, new = _transitions(before), _transitions(months)
-    rows = []
-    for k in set(old) | set(new):
-        d = new.get(k, 0) - old.get(k, 0)
-        if d:
-            rows.append((k[0], k[1], k[2], d))
-    for m in months.keys() - before.keys():
-        rows.append((m, None, None, 1))
-    ordered = sorted(months)
-    state.update(([m for m in ordered], [months[m][0] for m in ordered], [months[m][1] for m in ordered],
-                  [months[m][2] for m in ordered]))
-    yield pd.DataFrame(rows, columns=["month", "from_stage", "to_stage", "delta"])
-
-
-def transition_deltas(offers: DataFrame) -> DataFrame:
-    staged = (offers.where(F.col("send_ts").isNotNull() & F.col("customer_journey").isNotNull())
-              .select("customer_id", F.trunc(F.to_date("send_ts"), "month").alias("month"), "send_ts", "send_id",
-                      "customer_journey"))
-    return staged.groupBy("customer_id").applyInPandasWithState(
-        _update_customer, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+CUSTOMER_BUCKETS = 256
+
+
+def customer_months(offers: DataFrame) -> DataFrame:
+    """One row (``bucket``, ``customer_id``, ``month``, ``last``) per customer and month with a known stage."""
+    staged = offers.where(F.col("send_ts").isNotNull() & F.col("customer_journey").isNotNull())
+    month = F.trunc(F.to_date("send_ts"), "month").alias("month")
+    last = F.max(F.struct("send_ts", "send_id", "customer_journey")).alias("last")
+    return staged.groupBy("customer_id", month).agg(last).withColumn(
+        "bucket", F.pmod(F.xxhash64("customer_id"), F.lit(CUSTOMER_BUCKETS)).cast("int"))
+
+
+def _latest(months: DataFrame) -> DataFrame:
+    return months.groupBy("customer_id", "month").agg(F.max("last").alias("last"))
+
+
+def transition_counts(months: DataFrame) -> DataFrame:
+    """Customers per (``month``, ``from_stage``, ``to_stage``), and per active month with NULL stages."""
+    stage = F.col("last.customer_journey")
+    before = F.lag(stage).over(Window.partitionBy("customer_id").orderBy("month"))
+    moves = months.select("month", before.alias("from_stage"), stage.alias("to_stage")).where("from_stage is not null")
+    active = months.select("month", F.lit(None).cast("string"), F.lit(None).cast("string"))
+    return moves.union(active).groupBy("month", "from_stage", "to_stage").agg(F.count(F.lit(1)).alias("customers"))
 
 
 def start_journey_migration(offers: DataFrame, table_dir: str, checkpoint_dir: str,
@@ -83,15 +51,21 @@ def start_journey_migration(offers: DataFrame, table_dir: str, checkpoint_dir: s
     def apply(batch: DataFrame, epoch: int) -> None:
         if table.is_committed(epoch):
             return
-        change = batch.select("month", "from_stage", "to_stage", F.col("delta").alias("customers"))
+        months = f"{table_dir}/customer_months"
+        customer_months(batch).write.mode("overwrite").partitionBy("bucket").parquet(f"{months}/epoch={epoch}")
+        stored, last = read_if_exists(spark, months), table.latest_epoch()
+        new = stored.where(F.col("epoch") == epoch)
+        touched = [r["bucket"] for r in new.select("bucket").distinct().collect()]  # at most CUSTOMER_BUCKETS
+        known = stored.where((F.col("epoch") <= F.lit(-1 if last is None else last)) & F.col("bucket").isin(touched))
+        old = _latest(known.join(new.select("customer_id").distinct(), "customer_id", "left_semi"))
+        change = transition_counts(_latest(old.unionByName(new.select(*old.columns)))).unionByName(
+            transition_counts(old).withColumn("customers", -F.col("customers")))
         base = table.current()
         merged = change if base is None else base.unionByName(change)
-        counts = (merged.groupBy("month", "from_stage", "to_stage").agg(F.sum("customers").alias("customers"))
-                  .where(F.col("customers") != 0))
-        table.commit(counts, epoch)
+        counts = merged.groupBy("month", "from_stage", "to_stage").agg(F.sum("customers").alias("customers"))
+        table.commit(counts.where("customers <> 0"), epoch)
 
-    writer = (transition_deltas(offers).writeStream.outputMode("append").foreachBatch(apply)
-              .option("checkpointLocation", checkpoint_dir))
+    writer = offers.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
@@ -108,9 +82,3 @@ def read_migration_rates(spark: SparkSession, table_dir: str) -> DataFrame:
                                             F.col("customers"))), F.lit(0)).alias(f"_{name}_moved"))
     per = counts.groupBy("month").agg(*aggs).where(F.col("_active") > 0)
     return per.select("month", *[pct(f"_{n}_moved", f"_{n}_base").alias(n) for n, _, _ in MIGRATIONS])
-
-
-def read_transition_matrix(spark: SparkSession, table_dir: str) -> DataFrame:
-    counts = VersionedTable(spark, table_dir).current()
-    return counts.where(F.col("from_stage").isNotNull()).select(
-        "month", "from_stage", "to_stage", F.col("customers").cast("bigint").alias("customers"))
