@@ -12,11 +12,6 @@ def _c(col: str | Column) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
-def day(ts: str | Column) -> Column:
-    """Date part of a timestamp."""
-    return F.to_date(_c(ts))
-
-
 def elapsed_days(start: str | Column, end: str | Column) -> Column:
     """Whole days from ``start`` to ``end``, rounded down: one hour before the start is -1."""
     micros = F.timestamp_diff("MICROSECOND", _c(start), _c(end))
@@ -40,15 +35,6 @@ def period_start(ts: str | Column, grain: str) -> Column:
     return F.trunc(F.to_date(_c(ts)), grain)
 
 
-def period_end(ts: str | Column, grain: str) -> Column:
-    """Sunday of the week or last day of the month."""
-    if grain == "week":
-        return F.date_add(period_start(ts, "week"), 6)
-    if grain == "month":
-        return F.last_day(F.to_date(_c(ts)))
-    raise ValueError(f"grain must be 'week' or 'month', not {grain!r}")
-
-
 def month_label(ts: str | Column) -> Column:
     """``yyyy-MM`` label of a timestamp or date."""
     return F.date_format(_c(ts), "yyyy-MM")

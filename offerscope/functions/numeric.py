@@ -32,9 +32,3 @@ def sum0_double(col: str | Column) -> Column:
 def round_even(col: str | Column, digits: int) -> Column:
     """Round half to even, as Python and NumPy do."""
     return F.bround(_c(col), digits)
-
-
-def safe_ratio(num: str | Column, den: str | Column, default: float | None = None) -> Column:
-    """``num / den``; ``default`` (NULL unless given) when ``den`` is 0 or the division is undefined."""
-    r = ratio(num, den)
-    return r if default is None else F.coalesce(r, F.lit(float(default)))

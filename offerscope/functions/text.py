@@ -91,8 +91,3 @@ def compact_count(value: str | Column) -> Column:
     return (F.when(v.isNull(), F.lit(None).cast("string"))
             .when(F.abs(v) >= 1000, F.concat(F.format_string("%.0f", F.bround(v / 1000.0, 0)), F.lit("K")))
             .otherwise(F.format_string("%.0f", F.bround(v, 0))))
-
-
-def scenario_label(*parts: str | Column, sep: str = " | ") -> Column:
-    """Parts of a scenario description joined with ``sep`` (NULL parts are skipped)."""
-    return F.concat_ws(sep, *[_c(p).cast("string") for p in parts])

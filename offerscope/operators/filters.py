@@ -44,7 +44,3 @@ def slice_offers(offers: DataFrame, **dims: str | None) -> DataFrame:
         if value is not None:
             offers = offers.where(F.col(name) == F.lit(value))
     return offers
-
-
-def redeemed_only(offers: DataFrame) -> DataFrame:
-    return offers.where(F.col("redeemed") == 1)

@@ -159,16 +159,6 @@ def qc_volume_trend(qc: DataFrame, grain: str = "week") -> DataFrame:
             .agg(F.sum("offers_sent").alias("offers_sent"), F.sum("unique_customers").alias("customer_days")))
 
 
-def filter_qc(qc: DataFrame, journeys: tuple[str, ...], start=None, end=None) -> DataFrame:
-    """Daily quality rows of the selected journeys within [start, end]."""
-    out = qc.where(F.col("journey").isin(list(journeys)))
-    if start is not None:
-        out = out.where(F.col("date") >= F.lit(start).cast("date"))
-    if end is not None:
-        out = out.where(F.col("date") <= F.lit(end).cast("date"))
-    return out
-
-
 # Offer types the history is expected to carry, exactly as stored.
 KNOWN_OFFER_TYPES = ("Cash_Back", "Percent_Off", "Bonus_Points", "Free_Item")
 

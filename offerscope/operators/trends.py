@@ -23,14 +23,6 @@ def _period_spine(agg: DataFrame, key: str, step: str) -> DataFrame:
         F.explode(F.sequence("lo", "hi", F.expr(f"interval 1 {step}"))).alias(key))
 
 
-def fill_gaps(agg: DataFrame, key: str, step: str, zero_cols: list[str]) -> DataFrame:
-    """Rows for every ``step`` ('week' or 'month') between the first and last ``key`` of ``agg``;
-    periods without a row get 0 in ``zero_cols`` and NULL elsewhere. The spine is built on
-    period starts, so month steps never drift across month ends."""
-    filled = _period_spine(agg, key, step).join(agg, key, "left")
-    return filled.fillna(0, zero_cols)
-
-
 def rate_trend(offers: DataFrame, grain: str) -> DataFrame:
     """Activation and redemption rates per week or month, empty periods filled.
 

@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offerscope.operators import adhoc, breakdowns, enrich, kpis, rankings, roi, trends
+from offerscope.operators import adhoc, breakdowns, drivers, enrich, kpis, rankings, roi, trends
 from offerscope.operators.adhoc import Measure, QuerySpec
 from offerscope.operators.filters import filter_dates, slice_offers
 from offerscope.sources.csv import read_offers
@@ -225,3 +225,11 @@ def weekday_performance(spark: SparkSession, root: str, **selection) -> DataFram
 
 def sample_offer_rows(spark: SparkSession, root: str, n: int = 5, seed: int = 42, **selection) -> DataFrame:
     return adhoc.sample_rows(_offers(spark, root, **selection), n, seed)
+
+
+def visit_uplift(spark: SparkSession, root: str, **selection) -> DataFrame:
+    return drivers.visit_uplift(_offers(spark, root, **selection))
+
+
+def redemption_rate_drivers(spark: SparkSession, root: str, **selection) -> DataFrame:
+    return drivers.redemption_rate_drivers(_offers(spark, root, **selection))

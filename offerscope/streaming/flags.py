@@ -14,9 +14,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
 from offerscope.operators.quality import FLAG_COLUMNS, offer_flags
+from offerscope.plans.storage import read_if_exists
 from offerscope.streaming.sink import VersionedTable
 
 FLAG_INPUT = ["send_id", "customer_id", "segment", "offer_type", "customer_journey", "send_ts", "start_ts",
@@ -24,12 +24,8 @@ FLAG_INPUT = ["send_id", "customer_id", "segment", "offer_type", "customer_journ
 
 
 def _stored(spark: SparkSession, path: str, upto: int | None) -> DataFrame | None:
-    if upto is None:
-        return None
-    try:
-        return spark.read.parquet(path).where(F.col("epoch") <= upto)
-    except AnalysisException:
-        return None
+    stored = None if upto is None else read_if_exists(spark, path)
+    return None if stored is None else stored.where(F.col("epoch") <= upto)
 
 
 def start_qc_flags(offers: DataFrame, eligibility_rules: DataFrame, journey_rules: DataFrame, table_dir: str,

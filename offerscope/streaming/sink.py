@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
+
+from offerscope.plans.storage import read_if_exists
 
 
 class VersionedTable:
@@ -18,10 +19,7 @@ class VersionedTable:
         self.path = path.rstrip("/")
 
     def _commits(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(f"{self.path}/_commits")
-        except AnalysisException:
-            return None
+        return read_if_exists(self.spark, f"{self.path}/_commits")
 
     def latest_epoch(self) -> int | None:
         commits = self._commits()

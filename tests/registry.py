@@ -19,7 +19,7 @@ QUERIES = {
         "offer_catalog", "reward_utilization", "value_decomposition", "monthly_vs_forecast", "offer_funnel",
         "weekly_rate_trend", "monthly_rate_trend", "weekly_visit_trend", "reward_band_performance",
         "weekday_performance", "sample_offer_rows", "approx_frequency_reach", "approx_cell_customers",
-        "adhoc_query_spec",
+        "adhoc_query_spec", "visit_uplift", "redemption_rate_drivers",
     ]
 }
 
