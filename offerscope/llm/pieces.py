@@ -13,10 +13,12 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 
 SPACE = "▁"
+#: Texts that a task turns into Python strings at once.
+_ROWS = 250
 _NONE = np.iinfo(np.int64).max
 #: Characters of text that a task cuts into words at once, and words whose ids it remembers.
-_AT_ONCE = 1 << 20
-_REMEMBERED = 300_000
+_AT_ONCE = 1 << 18
+_REMEMBERED = 100_000
 
 
 class PieceModel:
@@ -217,8 +219,10 @@ def encode(text: Column, model: PieceModel) -> Column:
 
     @F.arrow_udf("array<int>")
     def of(texts: pa.Array) -> pa.Array:
-        ids, ends = model.encode_all(texts.to_pylist())
-        return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]), pa.int32()), pa.array(ids))
+        parts = [model.encode_all(texts.slice(at, _ROWS).to_pylist()) for at in range(0, len(texts), _ROWS)]
+        sizes = [np.diff(ends, prepend=0) for _, ends in parts]
+        ends = np.cumsum(np.concatenate([[0], *sizes]))
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([np.zeros(0, np.int32), *(ids for ids, _ in parts)]), pa.int32()))
 
     return of(text)
 
