@@ -6,6 +6,7 @@ All grades share one weight per text feature; ordered thresholds cut the weighte
 
 from __future__ import annotations
 
+from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,12 +19,35 @@ from offerscope.llm.words import word_bytes
 
 #: Kinds of bytes whose share of a text shows its style.
 _STYLES = {"upper": b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", "digit": b"0123456789", "markup": b"#*$%&|<>", "point": b"!?;:_=+~^/\\@", "line": b"\n"}
+#: Punctuation that is no part of the word it stands next to.
+_OUTER = b".,!?:;\"'()"
+#: Lengths of word beginnings in characters, and the shares of a text's words from which one counts.
+_BEGINNINGS = (4, 5, 6)
+_SHARES = (1 / 256, 1 / 64)
+
+
+def _beginnings(text: str | None) -> list[bytes]:
+    """Beginnings of longer words that reach a share of the text's words, once for each share reached.
+
+    Compounds and inflected forms have their beginning in common, so it tells of them even where
+    each single form is too rare to have a weight.
+    """
+    words = Counter(w.strip(_OUTER) for w in word_bytes((text or "").lower()))
+    counts: dict[str, int] = {}
+    for word, n in words.items():
+        letters = word.decode()
+        for length in _BEGINNINGS:
+            if len(letters) > length:
+                start = letters[:length]
+                counts[start] = counts.get(start, 0) + n
+    least = [share * words.total() for share in _SHARES]
+    return [b"begins %d %s" % (step, start.encode()) for start, n in counts.items() for step, few in enumerate(least) if n >= few]
 
 
 def features(text: str | None) -> list[int]:
-    """64-bit hashes of a text's distinct lower-cased words without outer punctuation, and of its style.
+    """64-bit hashes of a text's distinct lower-cased words, its frequent word beginnings and its style.
 
-    Style is the share of each kind of character, of distinct words and of distinct lines, and
+    Words are without outer punctuation. Style is the share of each kind of character, of distinct words and of distinct lines, and
     the length, each in coarse steps. A null text has the features of an empty one.
     """
     raw = (text or "").encode("utf-8", "replace")
@@ -38,7 +62,7 @@ def features(text: str | None) -> list[int]:
         b"distinct lines %d" % (8 * len(set(lines)) // max(1, len(lines))),
         b"length %d" % len(found).bit_length(),
     ]
-    return [xxhash.xxh64_intdigest(t) for t in (*{w.strip(b".,!?:;\"'()").lower() for w in different}, *tokens)]
+    return [xxhash.xxh64_intdigest(t) for t in (*{w.strip(_OUTER).lower() for w in different}, *_beginnings(text), *tokens)]
 
 
 @dataclass

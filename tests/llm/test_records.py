@@ -149,6 +149,18 @@ def test_grades_of_held_out_texts(spark):
     assert all(0 <= r.chances[1] <= r.chances[0] <= 1 and r.expected_grade == pytest.approx(sum(r.chances)) for r in graded)
 
 
+def test_grades_tell_rare_compounds_by_their_beginning():
+    """Invented texts: bad ones hold compounds of one stem, each of them in a single text only."""
+    rng = random.Random(6)
+    texts, bad = [], np.arange(600) % 3 == 0
+    for i in range(600):
+        stems = ["schmäh" if bad[i] else f"stem{rng.randrange(50)}"] * 3
+        texts.append(" ".join([f"w{rng.randrange(500)}" for _ in range(100)] + [f"{s}x{i}x{j}" for j, s in enumerate(stems)]))
+    model = grades.fit(texts[:400], np.where(bad[:400], 0, 2), 3)
+    kept = model.chances_above(texts[400:])[:, 1] >= 0.5
+    assert (kept == ~bad[400:]).mean() >= 0.95
+
+
 def test_grades_without_ratings(spark):
     docs = spark.createDataFrame([(1, "a"), (2, None), (2, None), (None, "")], "doc_id long, text string")
     model = grades.fit_on_ratings(docs, spark.createDataFrame([(1, None), (None, 1), (1, 7)], "doc_id long, grade int"))
