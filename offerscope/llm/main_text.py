@@ -31,6 +31,11 @@ BOILERPLATE_NAMES = frozenset("""ad ads advert adverts advertisement advertising
     sponsored subscribe subscription toolbar widget""".split())
 ARTICLE_TAGS = frozenset("article main".split())
 ARTICLE_NAMES = frozenset("article content entry main post story".split())
+#: Words that make a name tell what a page has (``has-sidebar``), not what the element is.
+STATES = frozenset("has no with without".split())
+#: Parts of a page's frame, and words that, next to them, name a wrapper that may hold the article too (``content-sidebar-wrap``).
+FRAME_NAMES = frozenset("banner footer header masthead menu nav navbar navigation sidebar toolbar".split())
+WRAPPERS = ARTICLE_NAMES | frozenset("columns container grid layout wrap wrapper".split())
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|iframe|svg|object)\b[^>]*+>.*?(?:</\1\s*+>|\Z)"
@@ -53,6 +58,7 @@ class Element(NamedTuple):
     place: Place
     article: bool
     boilerplate: bool
+    wrapped: bool
     hidden: bool
     link: bool
 
@@ -64,16 +70,19 @@ class Block(NamedTuple):
 
 
 def _opened(tag: str, attributes: str, parent: Element) -> Element:
-    names = {w.lower() for m in _NAMES.findall(attributes) for w in _WORDS.findall("".join(m))} if "=" in attributes else set()
-    if tag in ("html", "body"):
-        names = set()
-    starts = tag in ARTICLE_TAGS and not names & BOILERPLATE_NAMES
-    marked = bool(names & BOILERPLATE_NAMES) and not starts
+    names = []
+    if "=" in attributes and tag not in ("html", "body"):
+        names = [{w.lower() for w in _WORDS.findall(name)} for m in _NAMES.findall(attributes) for name in "".join(m).split()]
+    marks = [n for n in names if n & BOILERPLATE_NAMES and not n & STATES]
+    wraps = [n for n in marks if n & BOILERPLATE_NAMES <= FRAME_NAMES and n & WRAPPERS]
+    starts = tag in ARTICLE_TAGS and not marks
     heading = parent.article and tag == "header"
+    # A page's main element never stands in boilerplate; an article may, as a teaser does.
     return Element(
         tag, Place(parent.place) if tag in BLOCKS else parent.place,
-        parent.article or starts or (bool(names & ARTICLE_NAMES) and not marked),
-        parent.boilerplate or marked or (tag in BOILERPLATE_TAGS and not heading),
+        parent.article or starts or (any(n & ARTICLE_NAMES for n in names) and not marks),
+        (parent.boilerplate and not (starts and tag == "main")) or len(marks) > len(wraps) or (tag in BOILERPLATE_TAGS and not heading),
+        (parent.wrapped and not starts) or bool(wraps),
         parent.hidden or tag in HIDDEN, parent.link or tag == "a")
 
 
@@ -81,13 +90,13 @@ def score(text: str, linked: int, element: Element) -> float:
     """How much a block looks like article text (above 0) or boilerplate (below 0)."""
     words = text.count(" ") + 1
     links = linked / max(1, len(text))
-    return (8.0 * element.article - 30.0 * element.boilerplate - 5.0 * links + min(words / 5, 6.0)
+    return (8.0 * element.article - 30.0 * (element.boilerplate or element.wrapped) - 5.0 * links + min(words / 5, 6.0)
             + 0.5 * (text[-1] in ".!?:\"'") - 1.5 + 1.0 * (element.tag in ("h1", "h2", "h3", "blockquote", "pre")))
 
 
 def blocks_of(page: str) -> list[Block]:
     """The blocks of text of a page, in order, with white space inside turned into single spaces."""
-    stack = [Element("", Place(), False, False, False, False)]
+    stack = [Element("", Place(), False, False, False, False, False)]
     blocks, parts, linked, owner = [], [], 0, None
 
     def finish() -> None:

@@ -93,6 +93,15 @@ def test_text_without_semantic_elements():
     assert main_text.extract(page) == f"{long}\n\nShort.\n\n{long}"
 
 
+@pytest.mark.parametrize("start", [
+    "<div class='content-sidebar-wrap'><main><article>", "<div class='content-sidebar-wrap'><article>", "<div class='has-sidebar'>",
+    "<div id=sidebar-layout><main>", "<div class='cookie-consent'><main>"])
+def test_wrappers_named_after_boilerplate_keep_the_article(start):
+    long = "This is a sentence of an article that goes on for a while. " * 3
+    page = f"{start}<p>{long}</p></article></main><div class=sidebar><article><p>{long}</p></article></div></div>"
+    assert main_text.extract(page) == long.strip()
+
+
 def test_deep_and_long_pages():
     text = main_text.extract("<article>" + "<div>" * 20000 + "deep" + "</div>" * 20000 + "<p>one two<br>three" * 5000)
     assert text.split("\n\n") == ["deep"] + ["one two three"] * 5000
