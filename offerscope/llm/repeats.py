@@ -1,10 +1,9 @@
-"""Passages that repeat across documents, found by relative Lempel-Ziv factoring.
+"""Passages that repeat across documents, found by an exact join of their windows.
 
-A document is written as factors: pieces that also stand in a document with a smaller id, and the
-words between them. Every earlier document is reference text. Its windows of ``window`` words are
-indexed by anchors, so that only text that can match is compared, and a factor is extended for
-as long as the reference goes on. Where one factor ends, each window across the boundary is looked
-up by itself, so no repeat is missed between two factors.
+Anchors tell which text can match at all. There, every window of ``window`` words is hashed and
+joined with the smallest document that has the same window. Windows that follow each other in
+both documents are then chained into one factor, so a long repeat has several factors where its
+windows first stand in different documents. No repeat of ``window`` words or more is missed.
 """
 
 from __future__ import annotations
