@@ -4,7 +4,8 @@ Every function reads ``offer_history`` from the folder ``root``, or a CSV export
 one (``offers.csv``), and returns the report lazily; the report columns are listed in each
 operator's docstring. ``selection`` narrows any report as the slicers of a dashboard do: ``start``
 and ``end`` bound the send date (both included), and ``region="North"`` and the other dimensions of
-``slice_offers`` keep rows with that value.
+``slice_offers`` keep rows with that value. ``multi_line=True`` reads a CSV export whose quoted titles
+hold line breaks.
 """
 
 from __future__ import annotations
@@ -22,9 +23,9 @@ from offerscope.sources.tables import read_offer_history
 
 
 def _offers(spark: SparkSession, root: str, start: str | dt.date | None = None, end: str | dt.date | None = None,
-            **filters: str | None) -> DataFrame:
+            multi_line: bool = False, **filters: str | None) -> DataFrame:
     export = root.endswith((".csv", ".csv.gz"))
-    offers = read_offers(spark, root) if export else read_offer_history(spark, root)
+    offers = read_offers(spark, root, multi_line=multi_line) if export else read_offer_history(spark, root)
     if start is not None or end is not None:
         offers = filter_dates(offers, start, end)
     return slice_offers(offers, **filters)

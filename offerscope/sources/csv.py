@@ -73,11 +73,13 @@ def read_offers(spark: SparkSession, path: str, fmt: str = "csv", multi_line: bo
     """The offer history from an export (``fmt='csv'``, export column names) or Parquet.
 
     Large files are read by many tasks. ``multi_line`` reads exports whose quoted titles hold line
-    breaks; Spark then gives each file to one task.
+    breaks; Spark then gives each file to one task. A record with too few or too many fields, such as
+    half of one with a line break, raises an error.
     """
     if fmt == "parquet":
         return conform(spark.read.parquet(path), OFFER_HISTORY_COLUMNS)
-    raw = spark.read.option("header", True).option("inferSchema", False).option("multiLine", multi_line).csv(path)
+    # Without column pruning, since pruned records are not checked for their number of fields.
+    raw = spark.read.options(header=True, inferSchema=False, multiLine=multi_line, mode="FAILFAST", columnPruning=False).csv(path)
     kinds = dict(OFFER_HISTORY_COLUMNS)
     cols = [_typed(F.col(src), kinds[dst]).alias(dst) for src, dst in OFFER_EXPORT_COLUMNS.items() if src in raw.columns]
     df = raw.select(*cols)

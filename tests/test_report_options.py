@@ -46,3 +46,14 @@ def test_a_supplied_forecast_is_compared(spark, root):
     forecast = spark.createDataFrame([("2023-03", 50.0)], "month string, forecast double")
     rows = {r.month: r for r in reports.monthly_vs_forecast(spark, root, forecast).collect()}
     assert rows["2023-03"].forecast == 50.0
+
+
+def test_exports_with_line_breaks_in_titles(spark, tmp_path):
+    """Read whole with ``multi_line``; without it, half a record is an error and not a row."""
+    values = {"Offer_Title": '"Two\nlines"', "Offer_Type": "Discount", "Redeemed": "1"}
+    path = tmp_path / "offers.csv"
+    path.write_text(",".join(values) + "\n" + ",".join(values.values()) + "\n")
+    rows = reports.performance_by_offer_type(spark, str(path), multi_line=True).collect()
+    assert [(r.offer_type, r.offers, r.redeemed) for r in rows] == [("Discount", 1, 1)]
+    with pytest.raises(Exception, match="MALFORMED"):
+        reports.performance_by_offer_type(spark, str(path)).collect()
