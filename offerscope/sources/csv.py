@@ -13,6 +13,11 @@ from pyspark.sql import functions as F
 
 from offerscope.sources.tables import CONSTRAINT_COLUMNS, OFFER_HISTORY_COLUMNS, conform
 
+# Quotes inside a quoted field are doubled, and a backslash is a character like any other. Records with
+# too few or too many fields and files whose header lines differ raise errors; that needs every column
+# to be parsed, since pruned records are not checked for their number of fields.
+CSV_OPTIONS = {"header": True, "inferSchema": False, "escape": '"', "mode": "FAILFAST", "columnPruning": False, "enforceSchema": False}
+
 # Export column name → library column name, in export order.
 OFFER_EXPORT_COLUMNS = {
     "Offer_ID": "offer_id",
@@ -40,6 +45,9 @@ OFFER_EXPORT_COLUMNS = {
     "Achievement_Rate": "achievement_rate",
 }
 
+# Columns that exports for reloading have besides, under the library's names.
+OFFER_RECORD_COLUMNS = {"send_id": "send_id", "ingested_at": "ingested_at"}
+
 CONSTRAINT_EXPORT_COLUMNS = {
     "SubCategory2": "subcategory",
     "Segment": "segment",
@@ -63,7 +71,7 @@ def _typed(raw: Column, kind: str) -> Column:
     if kind == "timestamp_ntz":
         return parse_timestamp(raw)
     if kind in ("int", "bigint"):
-        return raw.try_cast("double").try_cast(kind)
+        return F.coalesce(raw.try_cast(kind), raw.try_cast("double").try_cast(kind))
     if kind == "double":
         return raw.try_cast("double")
     return F.when(raw != "", raw)
@@ -78,10 +86,10 @@ def read_offers(spark: SparkSession, path: str, fmt: str = "csv", multi_line: bo
     """
     if fmt == "parquet":
         return conform(spark.read.parquet(path), OFFER_HISTORY_COLUMNS)
-    # Without column pruning, since pruned records are not checked for their number of fields.
-    raw = spark.read.options(header=True, inferSchema=False, multiLine=multi_line, mode="FAILFAST", columnPruning=False).csv(path)
+    raw = spark.read.options(**CSV_OPTIONS, multiLine=multi_line).csv(path)
     kinds = dict(OFFER_HISTORY_COLUMNS)
-    cols = [_typed(F.col(src), kinds[dst]).alias(dst) for src, dst in OFFER_EXPORT_COLUMNS.items() if src in raw.columns]
+    named = OFFER_EXPORT_COLUMNS | OFFER_RECORD_COLUMNS
+    cols = [_typed(F.col(src), kinds[dst]).alias(dst) for src, dst in named.items() if src in raw.columns]
     df = raw.select(*cols)
     if "send_id" not in df.columns:
         df = df.withColumn("send_id", F.monotonically_increasing_id())
@@ -94,10 +102,13 @@ def read_offers(spark: SparkSession, path: str, fmt: str = "csv", multi_line: bo
 
 
 def read_constraints(spark: SparkSession, path: str, fmt: str = "csv") -> DataFrame:
-    """Scenario constraints from an export, with ``constraint_id`` numbering rows in file order."""
+    """Scenario constraints from an export, with ``constraint_id`` numbering rows in file order.
+
+    The table is small, so files are read whole and insight texts may hold line breaks.
+    """
     if fmt == "parquet":
         return conform(spark.read.parquet(path), CONSTRAINT_COLUMNS)
-    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
+    raw = spark.read.options(**CSV_OPTIONS, multiLine=True).csv(path)
     kinds = dict(CONSTRAINT_COLUMNS)
     cols = [_typed(F.col(src), kinds[dst]).alias(dst) for src, dst in CONSTRAINT_EXPORT_COLUMNS.items()
             if src in raw.columns]
