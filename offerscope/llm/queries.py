@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offerscope.llm import archive, chat, grades
+from offerscope.llm import alignment, archive, chat, filter_audit, grades
 from offerscope.llm import main_text as extraction
-from offerscope.llm import mixing, neighbours, pieces, repeats, rules, simhash
+from offerscope.llm import mixing, neighbours, pieces, repeats, rules, simhash, token_files
 from offerscope.llm.storage import new_path
+from offerscope.llm.vocabularies import ByteVocabulary, PieceVocabulary, vocabulary_path
 from offerscope.llm.words import words
 from offerscope.sources.tables import table_path
 
@@ -96,3 +97,22 @@ def document_grades(spark: SparkSession, root: str) -> DataFrame:
     return grades.grade(docs, model).select(
         "doc_id", "expected_grade", F.col("chances")[0].alias("p_not_toxic"), F.col("chances")[1].alias("p_good"),
         (F.col("chances")[1] >= 0.5).alias("kept"))
+
+
+def aligned_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of two vocabularies meet in every document, and how common its token pairs are elsewhere."""
+    a, b = ByteVocabulary(vocabulary_path("byte_bpe_50k.json")), PieceVocabulary(vocabulary_path("piece_bpe_32k.model"))
+    return alignment.align(_read(spark, root, "documents"), a, b)
+
+
+def filter_interactions(spark: SparkSession, root: str) -> DataFrame:
+    """What five filters remove in every order that they can run in, by language, with their Shapley values."""
+    failed = filter_audit.failed_sets(_read(spark, root, "documents"), _read(spark, root, "labels"))
+    return filter_audit.audit(failed, "ABCDE")
+
+
+def token_corpus(spark: SparkSession, root: str, end_id: int = 2) -> DataFrame:
+    """Write the token ids of all documents to binary files, read them back, and list where each document stands."""
+    path, vocabulary = new_path(spark, "tokens"), ByteVocabulary(vocabulary_path("byte_bpe_50k.json"))
+    token_files.write_tokens(_read(spark, root, "documents"), lambda text: vocabulary.encode(text, special=True), path, end_id)
+    return token_files.read_tokens(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
