@@ -91,3 +91,9 @@ def compact_count(value: str | Column) -> Column:
     return (F.when(v.isNull(), F.lit(None).cast("string"))
             .when(F.abs(v) >= 1000, F.concat(F.format_string("%.0f", F.bround(v / 1000.0, 0)), F.lit("K")))
             .otherwise(F.format_string("%.0f", F.bround(v, 0))))
+
+
+def scenario_label(generosity: str | Column = "generosity", coverage: str | Column = "coverage") -> Column:
+    """``Fleet | Bakery | Cash_Back | 30% G | 45% C`` from a scenario's cell, generosity and coverage."""
+    return F.concat_ws(" | ", "segment", "subcategory", "offer_type", F.concat(_c(generosity).cast("string"), F.lit("% G")),
+                       F.concat(_c(coverage).cast("string"), F.lit("% C")))

@@ -7,6 +7,8 @@ offers a customer received.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -119,3 +121,37 @@ def offer_fatigue(offers: DataFrame, lookback_days: int = 30) -> DataFrame:
     return joined.groupBy("prior_offers").agg(
         F.count(F.lit(1)).alias("offers"), F.coalesce(F.sum("redeemed"), F.lit(0)).alias("redeemed"),
         F.avg("redeemed").alias("redemption_rate"))
+
+
+# A profile's own rate of lapsing counts as much as the overall rate once it rests on this many customers.
+PRIOR_CUSTOMERS = 50
+
+
+def lapse_risk(offers: DataFrame, as_of: dt.date | str | None = None, months: int = 12) -> DataFrame:
+    """For every customer last seen 'In-Life': ``last_month`` and the probability that their next stage is 'Lapsed'.
+
+    It is the share who lapsed among earlier customers with the same profile: whether they had lapsed before, and for how many
+    months in a row they were 'In-Life'. Only what happened in the latest ``months`` months counts, since shares drift. Only
+    offers sent before ``as_of`` are looked at. All figures come from whole counts, so equal input gives equal risks.
+    """
+    if as_of is not None:
+        offers = offers.where(F.col("send_ts") < F.lit(str(as_of)).cast("timestamp_ntz"))
+    history = Window.partitionBy("customer_id").orderBy("month")
+    so_far = history.rowsBetween(Window.unboundedPreceding, 0)
+    other = F.coalesce(F.max(F.when(F.col("stage") != "In-Life", F.col("n"))).over(so_far), F.lit(0))
+    run = F.col("n") - other
+    seen = monthly_stages(offers).withColumn("n", F.row_number().over(history)).withColumns({
+        "returned": F.coalesce(F.max(F.col("stage") == "Lapsed").over(so_far), F.lit(False)),
+        "run": F.when(run > 12, 4).when(run > 6, 3).when(run > 3, 2).when(run > 1, 1).otherwise(0),
+        "next_stage": F.lead("stage").over(history), "next_month": F.lead("month").over(history)}).where("stage = 'In-Life'")
+    profile = ["returned", "run"]
+    moves = seen.where("next_stage is not null").groupBy(*profile, "next_month").agg(
+        F.count("*").alias("n"), F.count_if(F.col("next_stage") == "Lapsed").alias("lapsed"))
+    latest = F.max("next_month").over(Window.partitionBy())  # one row per profile and month
+    recent = moves.withColumn("latest", latest).where(F.col("next_month") > F.add_months("latest", -months))
+    rates = recent.groupBy(*profile).agg(F.sum("n").alias("alike"), F.sum("lapsed").alias("lapsed"))
+    total = recent.agg(((F.coalesce(F.sum("lapsed"), F.lit(0)) + 1) / (F.coalesce(F.sum("n"), F.lit(0)) + 2)).alias("overall"))
+    current = seen.where("next_stage is null").join(rates, profile, "left").crossJoin(total)  # a single row
+    lapsed, alike = (F.coalesce(c, F.lit(0)) for c in ("lapsed", "alike"))
+    risk = (lapsed + PRIOR_CUSTOMERS * F.col("overall")) / (alike + PRIOR_CUSTOMERS)
+    return current.select("customer_id", F.col("month").alias("last_month"), risk.alias("lapse_risk"))

@@ -37,6 +37,11 @@ def _status(score: str, names: tuple[str, str, str]) -> F.Column:
             .when(s > 70, F.lit(names[1])).otherwise(F.lit(names[2])))
 
 
+def metric_status(mean_value: str) -> F.Column:
+    """Target status of a quality metric's mean."""
+    return _status(mean_value, METRIC_STATUS)
+
+
 def offer_flags(offers: DataFrame, eligibility_rules: DataFrame, journey_rules: DataFrame,
                 carry: DataFrame | None = None) -> DataFrame:
     """Every offer row with the five violation flags (never NULL) plus
@@ -150,7 +155,7 @@ def qc_metric_status(qc: DataFrame) -> DataFrame:
     agg = qc.agg(*[F.avg(m).alias(m) for m in QC_METRICS])
     rows = agg.select(F.inline(F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).alias("mean_value"))
                                          for m in QC_METRICS])))
-    return rows.withColumn("status", _status("mean_value", METRIC_STATUS))
+    return rows.withColumn("status", metric_status("mean_value"))
 
 
 def qc_volume_trend(qc: DataFrame, grain: str = "week") -> DataFrame:

@@ -14,10 +14,10 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from offerscope.functions.text import ideal_range, insight_penalty_boost
+from offerscope.functions.text import ideal_range, insight_penalty_boost, scenario_label
 from offerscope.operators.filters import filter_dates
 from offerscope.session import shared_dir
 from offerscope.operators.window_stats import window_cell_stats
@@ -252,6 +252,18 @@ def cost_benefit_verdict(scored: DataFrame) -> DataFrame:
     return scored.select("scenario_id", verdict.alias("verdict"))
 
 
+def shortlist(scenarios: DataFrame, scored: DataFrame, k: int = 3) -> DataFrame:
+    """The ``k`` most profitable scenarios of each cell, to whole cents, with a label and their verdict.
+
+    Ties go to the smaller id; scenarios without a profit are left out.
+    """
+    rank = F.row_number().over(Window.partitionBy(*CELL).orderBy(F.desc("cents"), "scenario_id"))
+    measured = scored.where("profit is not null").select("scenario_id", "profit", "incremental", "roi", F.round(F.col("profit") * 100).alias("cents"))
+    best = scenarios.join(measured, "scenario_id").withColumn("rank", rank).where(F.col("rank") <= k)
+    return best.join(cost_benefit_verdict(scored), "scenario_id").select(
+        "scenario_id", "rank", scenario_label().alias("label"), "profit", "incremental", "roi", "verdict")
+
+
 GENEROSITY_LEVELS = (5, 100, 5)
 
 

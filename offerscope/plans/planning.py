@@ -1,13 +1,13 @@
-"""Planning jobs over a folder of tables: revenue forecasts and budgets."""
+"""Planning jobs over a folder of tables: revenue forecasts, budgets and reach."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offerscope.operators import budget, forecasting
+from offerscope.operators import budget, forecasting, reach
 from offerscope.operators import scenarios as sc
-from offerscope.plans.storage import output_path, write_table
+from offerscope.plans.storage import output_path, read_latest, write_table
 from offerscope.sources.tables import read_aliases, read_constraints, read_offer_history
 
 
@@ -28,3 +28,20 @@ def campaign_budget_allocation(spark: SparkSession, root: str, total: float | No
     plan = budget.allocate(options, total)
     amounts = [F.coalesce(f"campaign.{c}", F.lit(0.0)).alias(c) for c in ("redemptions", "cost", "profit")]
     return baselines.select(*sc.CELL).join(plan, sc.CELL, "left").select(*sc.CELL, "campaign.generosity", "campaign.coverage", *amounts)
+
+
+def rolling_reach(spark: SparkSession, root: str) -> DataFrame:
+    """Customers reached in the last 7, 30 and 90 days; stores the daily reach that :func:`reach_between` reads."""
+    return reach.rolling_reach(write_table(reach.daily_reach(read_offer_history(spark, root)), _reach_path(spark, root)))
+
+
+def reach_between(spark: SparkSession, root: str, start: str, end: str) -> DataFrame:
+    """Customers reached from ``start`` to ``end`` in every slice, from the stored daily reach alone."""
+    daily = read_latest(spark, _reach_path(spark, root))
+    if daily is None:
+        raise ValueError("no daily reach is stored yet; run rolling_reach first")
+    return reach.reach_between(daily, start, end)
+
+
+def _reach_path(spark: SparkSession, root: str) -> str:
+    return output_path(spark, "reach", root, "daily")

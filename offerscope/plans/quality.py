@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from offerscope.operators import lifecycle, quality
+from offerscope.operators import alerts, lifecycle, quality
 from offerscope.operators.customer_order import with_earlier_overlap
 from offerscope.plans.storage import output_path, write_table
 from offerscope.sources.tables import read_eligibility_rules, read_journey_rules, read_offer_history
@@ -39,6 +39,12 @@ def qc_metric_status(spark: SparkSession, root: str) -> DataFrame:
     return quality.qc_metric_status(qc_daily(spark, root))
 
 
+def qc_alerts(spark: SparkSession, root: str, daily: DataFrame | None = None, min_days: int = 7, strictness: float = 3.0) -> DataFrame:
+    """Lasting shifts of each journey's quality metrics, stored as the alerts table; ``daily`` may supply the quality table."""
+    found = alerts.metric_alerts(qc_daily(spark, root) if daily is None else daily, min_days, strictness)
+    return write_table(found, output_path(spark, "qc_alerts", root, "alerts"))
+
+
 def qc_scorecard_run(spark: SparkSession, root: str) -> DataFrame:
     """Flag every offer, store the flag table and the daily quality table, score each journey.
 

@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offerscope.operators import adhoc, breakdowns, drivers, enrich, kpis, rankings, roi, trends
+from offerscope.operators import adhoc, breakdowns, drivers, enrich, kpis, rankings, responses, roi, trends
 from offerscope.operators.adhoc import Measure, QuerySpec
 from offerscope.operators.filters import filter_dates, slice_offers
 from offerscope.sources.csv import read_offers
@@ -234,3 +234,15 @@ def visit_uplift(spark: SparkSession, root: str, **selection) -> DataFrame:
 
 def redemption_rate_drivers(spark: SparkSession, root: str, **selection) -> DataFrame:
     return drivers.redemption_rate_drivers(_offers(spark, root, **selection))
+
+
+def offer_companions(spark: SparkSession, root: str, k: int = 5, **selection) -> DataFrame:
+    return responses.offer_companions(_offers(spark, root, **selection), k)
+
+
+def time_to_redemption(spark: SparkSession, root: str, as_of: dt.datetime | str | None = None, **selection) -> DataFrame:
+    return responses.time_to_redemption(_offers(spark, root, **selection), as_of)
+
+
+def redemption_rate_ranges(spark: SparkSession, root: str, **selection) -> DataFrame:
+    return responses.redemption_rate_ranges(_offers(spark, root, **selection))

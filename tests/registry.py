@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from offerscope.plans import quality as quality_jobs
-from offerscope.plans import ingest, reports, runs
+from offerscope.plans import ingest, planning, reports, runs
 from offerscope.plans import scenarios as scenario_jobs
 
 QUERIES = {
@@ -19,7 +19,7 @@ QUERIES = {
         "offer_catalog", "reward_utilization", "value_decomposition", "monthly_vs_forecast", "offer_funnel",
         "weekly_rate_trend", "monthly_rate_trend", "weekly_visit_trend", "reward_band_performance",
         "weekday_performance", "sample_offer_rows", "approx_frequency_reach", "approx_cell_customers",
-        "adhoc_query_spec", "visit_uplift", "redemption_rate_drivers",
+        "adhoc_query_spec", "visit_uplift", "redemption_rate_drivers", "offer_companions", "time_to_redemption",
     ]
 }
 
@@ -31,9 +31,11 @@ for _name in ["cohort_redemption_retention", "offer_fatigue_curve", "offer_flags
 
 for _name in ["load_scenario_constraints", "scenario_constraint_match", "cell_baselines", "score_scenarios",
               "score_campaigns", "compare_to_baseline", "cost_flow", "cost_benefit_verdict", "scenario_scoring_run",
-              "response_curve", "inflection_points", "response_curve_run", "weekly_projection"]:
+              "response_curve", "inflection_points", "response_curve_run", "weekly_projection",
+              "scenario_shortlist"]:
     QUERIES[_name] = getattr(scenario_jobs, _name)
 
 QUERIES["effectiveness_dashboard"] = runs.effectiveness_dashboard
 QUERIES["roi_enrichment_run"] = runs.roi_enrichment_run
 QUERIES["feed_validation_report"] = ingest.feed_validation_report
+QUERIES["rolling_reach"] = planning.rolling_reach
