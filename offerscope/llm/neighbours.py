@@ -1,8 +1,8 @@
 """Approximate nearest neighbours by cosine, with cross-polytope hashing.
 
-A pseudo-rotation (random sign flips and Hadamard transforms) turns a unit vector; its bucket is
-the signed axis it then lies closest to. Several tables use different rotations. A query also looks
-into the buckets of its next closest axes, and all candidates found are ranked by exact cosine.
+A pseudo-rotation (random sign flips and Hadamard transforms) turns a unit vector and notes the signed axis it then
+lies closest to. A table joins the axes of two rotations into one bucket. A query also looks into the buckets of the
+next closest pairs of axes, and all candidates found in any table are ranked by exact cosine.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql.window import Window
 
 from offerscope.llm.storage import store
 
-#: Rows of a bucket that are compared at once; larger buckets are cut into blocks of this size.
+#: Rows that a task compares at once, of the vectors as of the queries.
 BLOCK_ROWS = 4096
 _FOUND = "query_id long, vec_id long, score double"
 
@@ -36,25 +36,27 @@ def _rotated(x: np.ndarray, table: int) -> np.ndarray:
     return x
 
 
-def _buckets(vector: Column, tables: int, probes: int, candidates: int, rows: int, query: bool) -> Column:
-    """Buckets as numbers ``table * 2 ** 24 + axis``: one per table, or a query's closest ones."""
+def _buckets(vector: Column, tables: int, probes: int) -> Column:
+    """A vector's ``probes`` closest buckets of each table, as numbers ``table * 2 ** 40 + pair of axes``."""
 
     @F.pandas_udf("array<long>")
     def of(vectors: pd.Series) -> pd.Series:
         out = pd.Series([None] * len(vectors), dtype=object)
         sizes = vectors.map(len).to_numpy()
         for size in np.unique(sizes):
-            at = np.flatnonzero(sizes == size)
-            x = np.stack(vectors.iloc[at].to_list()).astype(float)
-            found = []
-            for table in range(tables):
-                turned = _rotated(x, table)
-                axes = np.concatenate([turned, -turned], axis=1)
-                width = axes.shape[1]
-                take = min(width, max(probes, -(-candidates * width // max(1, rows)))) if query else 1
-                found.append(np.argsort(-axes, axis=1, kind="stable")[:, :take] + (table << 24))
-            for i, row in zip(at, np.concatenate(found, axis=1)):
-                out.iloc[i] = row
+            for at in np.array_split(np.flatnonzero(sizes == size), 1 + len(vectors) // 500):
+                x = np.stack(vectors.iloc[at].to_list()).astype(float) if len(at) else np.zeros((0, size))
+                found = []
+                for table in range(tables):
+                    first, second = (np.concatenate([r, -r], axis=1) for r in (_rotated(x, 2 * table), _rotated(x, 2 * table + 1)))
+                    if probes == 1:
+                        pairs = (first.argmax(axis=1) * first.shape[1] + second.argmax(axis=1))[:, None]
+                    else:
+                        closeness = (first[:, :, None] + second[:, None, :]).reshape(len(x), -1)
+                        pairs = np.argpartition(-closeness, min(probes, closeness.shape[1]) - 1, axis=1)[:, :probes]
+                    found.append(pairs + (table << 40))
+                for i, row in zip(at, np.concatenate(found, axis=1)):
+                    out.iloc[i] = row
         return out
 
     return of(vector)
@@ -69,15 +71,16 @@ def _best_of_block(k: int):
         found: list[list[np.ndarray]] = [[], [], []]
         if queries.num_rows and points.num_rows:
             q, p = _matrix(queries), _matrix(points)
-            q_ids = queries.column("vec_id").to_numpy()
+            q_ids = queries.column("query_id").to_numpy()
             p_ids, once = np.unique(points.column("vec_id").to_numpy(), return_index=True)
             p = p[once]
             q_norms, p_norms = np.sqrt((q * q).sum(axis=1)), np.sqrt((p * p).sum(axis=1))
-            for i in range(len(q)):
-                rough = (p @ q[i]) / (p_norms * q_norms[i])
-                rough[p_ids == q_ids[i]] = -np.inf
+            for i, chosen in enumerate(queries.column("candidates")):
+                mine = np.isin(p_ids, chosen.values.to_numpy()) if chosen.is_valid else np.ones(len(p_ids), bool)
+                mine = np.flatnonzero(mine & (p_ids != q_ids[i]))
+                rough = (p[mine] @ q[i]) / (p_norms[mine] * q_norms[i])
                 least = np.partition(rough, -k)[-k] if len(rough) > k else -2.0
-                near = np.flatnonzero(rough >= max(least - 1e-9, -2.0))
+                near = mine[rough >= least - 1e-9]
                 score = (p[near] * q[i]).sum(axis=1) / (p_norms[near] * q_norms[i])
                 best = np.lexsort((p_ids[near], -score))[:k]
                 found[0].append(np.full(len(best), q_ids[i]))
@@ -95,41 +98,38 @@ def usable(vector: Column) -> Column:
     return F.coalesce(finite & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
-def nearest(vectors: DataFrame, is_query: Column, k: int = 5, tables: int = 8, probes: int = 12, candidates: int = 400,
+def nearest(vectors: DataFrame, is_query: Column, k: int = 5, tables: int = 24, probes: int = 50, enough: int = 2000,
             id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
     """The ``k`` nearest rows found for every row where ``is_query`` holds: (``query_id``, ``rank``, ``vec_id``, ``score``).
 
-    All rows are indexed. A query looks into ``probes`` buckets of each table, or into as many more
-    as hold ``candidates`` rows on average, so a small table is searched whole. ``score`` is the
-    cosine in double precision; ties go to the smaller id. Rows with the query's own id are no
-    candidates, rows that repeat an id count once, and only vectors of equal length are compared.
-    Rows without an id or a usable vector take no part. A large bucket, such as that of a vector
-    with very many copies, is searched in blocks by several tasks.
+    All rows are indexed. A query looks into ``probes`` buckets of each table; one that finds fewer than ``enough``
+    candidates is compared with all rows instead. With the default settings and 64 dimensions a query meets about a
+    tenth of all vectors. ``score`` is the cosine in double precision; ties go to the smaller id. Rows with the
+    query's own id are no candidates, rows that repeat an id count once, and only vectors of equal length are
+    compared. Rows without an id or a usable vector take no part. Vectors and queries are compared in blocks, so no
+    bucket is gathered in one task.
     """
     rows = vectors.select(F.col(id_col).cast("long").alias("vec_id"), F.col(vector_col).alias("vector"), is_query.alias("asks"))
     rows = rows.where(F.col("vec_id").isNotNull() & usable(F.col("vector"))).withColumn("width", F.size("vector"))
-    count = rows.count()
-
-    def hashed(part: DataFrame, query: bool) -> DataFrame:
-        buckets = _buckets(F.col("vector"), tables, probes, candidates, count, query)
-        return part.select("vec_id", "vector", "width", F.explode(buckets).alias("bucket"))
-
-    points, queries = store(hashed(rows, False), "vector-index"), store(hashed(rows.where("asks"), True), "vector-queries")
-    key = ["width", "bucket"]
-
-    def blocks(part: DataFrame, name: str) -> DataFrame:
-        return part.groupBy(*key).agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias(name))
-
-    cuts = blocks(points, "point_blocks").join(blocks(queries, "query_blocks"), key)
-
-    def dealt(part: DataFrame, own: str, other: str) -> DataFrame:
-        """Each row in one block of its own side, copied to all blocks of the other."""
-        return part.join(cuts, key).withColumn(own, F.pmod(F.xxhash64("vec_id"), F.col(f"{own}s")).cast("int")).withColumn(
-            other, F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1))).select(*key, "point_block", "query_block", "vec_id", "vector")
-
-    group = [*key, "point_block", "query_block"]
-    found = dealt(queries, "query_block", "point_block").groupBy(*group).cogroup(
-        dealt(points, "point_block", "query_block").groupBy(*group)).applyInArrow(_best_of_block(k), _FOUND)
+    counted = rows.agg(F.count("*").alias("rows"), F.count_if("asks").alias("queries")).first()
+    blocks, query_blocks = (1 + n // BLOCK_ROWS for n in counted)
+    block = F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int").alias("block")
+    query = F.col("vec_id").alias("query_id")
+    index = store(rows.select("width", "vec_id", block, F.explode(_buckets(F.col("vector"), tables, 1)).alias("bucket")), "vector-index")
+    asked = rows.where("asks").select("width", query, F.explode(_buckets(F.col("vector"), tables, probes)).alias("bucket"))
+    found = store(asked.join(index, ["width", "bucket"]).where("vec_id != query_id").groupBy("width", "query_id", "block").agg(
+        F.collect_set("vec_id").alias("candidates")), "vector-candidates")
+
+    queries = rows.where("asks").select(F.col("width").alias("width"), query, F.col("vector").alias("vector"))
+    served = found.groupBy("width", "query_id").agg(F.sum(F.size("candidates")).alias("n")).where(F.col("n") >= enough).drop("n")
+    everywhere = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block")
+    narrow = queries.join(found.join(served, ["width", "query_id"], "left_semi"), ["width", "query_id"])
+    whole = queries.join(served, ["width", "query_id"], "left_anti").select("*", everywhere, F.lit(None).cast("array<long>").alias("candidates"))
+    dealt = narrow.select(*whole.columns).union(whole).withColumn("query_block", F.pmod(F.xxhash64("query_id"), F.lit(query_blocks)).cast("int"))
+    points = rows.select("width", "vec_id", "vector", block, F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1))).alias("query_block"))
+
+    group = ["width", "block", "query_block"]
+    scored = dealt.groupBy(*group).cogroup(points.groupBy(*group)).applyInArrow(_best_of_block(k), _FOUND)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score")).withColumn("rank", rank).where(
+    return scored.groupBy("query_id", "vec_id").agg(F.max("score").alias("score")).withColumn("rank", rank).where(
         F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
