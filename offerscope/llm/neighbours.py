@@ -16,8 +16,8 @@ from pyspark.sql.window import Window
 
 from offerscope.llm.storage import store
 
-#: Rows that a task compares at once, of the vectors as of the queries.
-BLOCK_ROWS = 4096
+#: Vectors and queries that a task compares at once.
+BLOCK_ROWS, BLOCK_QUERIES = 1 << 15, 1 << 12
 _FOUND = "query_id long, vec_id long, score double"
 
 
@@ -62,11 +62,14 @@ def _buckets(vector: Column, tables: int, probes: int) -> Column:
     return of(vector)
 
 
-def _matrix(rows: pa.Table) -> np.ndarray:
-    return rows.column("vector").combine_chunks().flatten().to_numpy().astype(float).reshape(rows.num_rows, -1)
+def _matrix(rows: pa.Table, name: str = "vector") -> np.ndarray:
+    values = rows.column(name).combine_chunks().flatten().to_numpy()
+    return values.astype(np.int64 if name == "buckets" else float).reshape(rows.num_rows, -1)
 
 
-def _best_of_block(k: int):
+def _best_of_block(k: int, enough: int):
+    """The ``k`` best candidates of each query among the vectors of a block."""
+
     def of(queries: pa.Table, points: pa.Table) -> pa.Table:
         found: list[list[np.ndarray]] = [[], [], []]
         if queries.num_rows and points.num_rows:
@@ -75,9 +78,18 @@ def _best_of_block(k: int):
             p_ids, once = np.unique(points.column("vec_id").to_numpy(), return_index=True)
             p = p[once]
             q_norms, p_norms = np.sqrt((q * q).sum(axis=1)), np.sqrt((p * p).sum(axis=1))
-            for i, chosen in enumerate(queries.column("candidates")):
-                mine = np.isin(p_ids, chosen.values.to_numpy()) if chosen.is_valid else np.ones(len(p_ids), bool)
-                mine = np.flatnonzero(mine & (p_ids != q_ids[i]))
+            # The hash tables of the block: its buckets in order, with the vector that each entry stands for.
+            entries = _matrix(points, "buckets")[once]
+            order = np.argsort(entries, axis=None, kind="stable")
+            buckets, members = entries.ravel()[order], order // entries.shape[1]
+            for i, probed in enumerate(_matrix(queries, "buckets")):
+                first, last = (np.searchsorted(buckets, probed, side) for side in ("left", "right"))
+                sizes = last - first
+                met = np.zeros(len(p), bool)
+                met[members[np.repeat(first - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())]] = True
+                if met.sum() < enough:
+                    met[:] = True
+                mine = np.flatnonzero(met & (p_ids != q_ids[i]))
                 rough = (p[mine] @ q[i]) / (p_norms[mine] * q_norms[i])
                 least = np.partition(rough, -k)[-k] if len(rough) > k else -2.0
                 near = mine[rough >= least - 1e-9]
@@ -98,38 +110,35 @@ def usable(vector: Column) -> Column:
     return F.coalesce(finite & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
-def nearest(vectors: DataFrame, is_query: Column, k: int = 5, tables: int = 24, probes: int = 50, enough: int = 2000,
+def nearest(vectors: DataFrame, is_query: Column, k: int = 5, tables: int = 24, probes: int = 50, enough: int = 1400,
             id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
     """The ``k`` nearest rows found for every row where ``is_query`` holds: (``query_id``, ``rank``, ``vec_id``, ``score``).
 
-    All rows are indexed. A query looks into ``probes`` buckets of each table; one that finds fewer than ``enough``
-    candidates is compared with all rows instead. With the default settings and 64 dimensions a query meets about a
-    tenth of all vectors. ``score`` is the cosine in double precision; ties go to the smaller id. Rows with the
-    query's own id are no candidates, rows that repeat an id count once, and only vectors of equal length are
-    compared. Rows without an id or a usable vector take no part. Vectors and queries are compared in blocks, so no
-    bucket is gathered in one task.
+    All rows are indexed, in blocks of about 16,000 to 32,000. A query looks into ``probes`` buckets of each table; where
+    that finds fewer than ``enough`` candidates in a block, it is compared with the whole block. With the default
+    settings and 64 dimensions a query meets about a tenth of all vectors. ``score`` is the cosine in double precision;
+    ties go to the smaller id. Rows with the query's own id are no candidates, rows that repeat an id count once, and
+    only vectors of equal length are compared. Rows without an id or a usable vector take no part. Blocks are drawn by
+    id, so a bucket with very many copies is spread over all of them.
     """
     rows = vectors.select(F.col(id_col).cast("long").alias("vec_id"), F.col(vector_col).alias("vector"), is_query.alias("asks"))
     rows = rows.where(F.col("vec_id").isNotNull() & usable(F.col("vector"))).withColumn("width", F.size("vector"))
-    counted = rows.agg(F.count("*").alias("rows"), F.count_if("asks").alias("queries")).first()
-    blocks, query_blocks = (1 + n // BLOCK_ROWS for n in counted)
-    block = F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int").alias("block")
-    query = F.col("vec_id").alias("query_id")
-    index = store(rows.select("width", "vec_id", block, F.explode(_buckets(F.col("vector"), tables, 1)).alias("bucket")), "vector-index")
-    asked = rows.where("asks").select("width", query, F.explode(_buckets(F.col("vector"), tables, probes)).alias("bucket"))
-    found = store(asked.join(index, ["width", "bucket"]).where("vec_id != query_id").groupBy("width", "query_id", "block").agg(
-        F.collect_set("vec_id").alias("candidates")), "vector-candidates")
-
-    queries = rows.where("asks").select(F.col("width").alias("width"), query, F.col("vector").alias("vector"))
-    served = found.groupBy("width", "query_id").agg(F.sum(F.size("candidates")).alias("n")).where(F.col("n") >= enough).drop("n")
-    everywhere = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block")
-    narrow = queries.join(found.join(served, ["width", "query_id"], "left_semi"), ["width", "query_id"])
-    whole = queries.join(served, ["width", "query_id"], "left_anti").select("*", everywhere, F.lit(None).cast("array<long>").alias("candidates"))
-    dealt = narrow.select(*whole.columns).union(whole).withColumn("query_block", F.pmod(F.xxhash64("query_id"), F.lit(query_blocks)).cast("int"))
-    points = rows.select("width", "vec_id", "vector", block, F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1))).alias("query_block"))
+    counted = rows.agg(F.count("*"), F.count_if("asks")).first()
+    blocks, query_blocks = (1 + n // most for n, most in zip(counted, (BLOCK_ROWS, BLOCK_QUERIES)))
+
+    def drawn(among: int) -> Column:
+        return F.pmod(F.xxhash64("vec_id"), F.lit(among)).cast("int")
+
+    def every(among: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(among - 1)))
 
+    points = store(rows.select("width", "vec_id", "vector", _buckets(F.col("vector"), tables, 1).alias("buckets")), "vector-index")
+    queries = store(rows.where("asks").select("width", F.col("vec_id").alias("query_id"), "vector", drawn(query_blocks).alias("query_block"),
+                                              _buckets(F.col("vector"), tables, probes).alias("buckets")), "vector-queries")
     group = ["width", "block", "query_block"]
-    scored = dealt.groupBy(*group).cogroup(points.groupBy(*group)).applyInArrow(_best_of_block(k), _FOUND)
+    scored = queries.select("*", every(blocks).alias("block")).groupBy(*group).cogroup(
+        points.select("*", drawn(blocks).alias("block"), every(query_blocks).alias("query_block")).groupBy(*group)).applyInArrow(
+        _best_of_block(k, enough), _FOUND)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return scored.groupBy("query_id", "vec_id").agg(F.max("score").alias("score")).withColumn("rank", rank).where(
         F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

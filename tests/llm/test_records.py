@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from offerscope.llm import archive, chat, grades, main_text, neighbours, pieces
-from offerscope.llm.storage import new_path, store
+from offerscope.llm.storage import new_path
 
 
 def exact_neighbours(vectors, query, k):
@@ -42,29 +42,30 @@ def test_small_tables_are_searched_whole(spark):
     assert neighbours.nearest(rows.limit(0), F.lit(True)).count() == 0
 
 
-def test_recall_and_candidates_of_many_vectors(spark, monkeypatch):
-    """A query meets about a tenth of 30,000 random vectors, the hardest kind, and still finds nearly all neighbours."""
-    kept = []
-    monkeypatch.setattr(neighbours, "store", lambda df, name: kept.append(store(df, name)) or kept[-1])
-    x = np.random.default_rng(2).normal(size=(30_000, 64))
+def test_recall_and_candidates_of_many_vectors(spark):
+    """A query meets about a tenth of 50,000 random vectors, the hardest kind, and still finds nearly all neighbours."""
+    x = np.random.default_rng(2).normal(size=(50_000, 64))
     path = new_path(spark, "vectors")
     spark.createDataFrame(pd.DataFrame({"vec_id": np.arange(len(x)), "embedding": x.tolist()})).write.parquet(path)
-    found = neighbours.nearest(spark.read.parquet(path), F.col("vec_id") % 200 == 0).collect()
+    vectors = spark.read.parquet(path)
+    found = neighbours.nearest(vectors, F.col("vec_id") % 500 == 0).collect()
     unit = x / np.linalg.norm(x, axis=1)[:, None]
-    scores = unit[::200] @ unit.T
-    scores[np.arange(150), np.arange(0, 30_000, 200)] = -2
-    wanted = {(200 * q, v) for q, line in enumerate(np.argsort(-scores, axis=1)[:, :5].tolist()) for v in line}
-    assert len(found) == 750 and len({(r.query_id, r.vec_id) for r in found} & wanted) >= 675
-    met = kept[1].groupBy("query_id").agg(F.sum(F.size("candidates")).alias("n")).agg(F.avg("n")).first()[0]
-    assert met < 3_000
+    scores = unit[::500] @ unit.T
+    scores[np.arange(100), np.arange(0, 50_000, 500)] = -2
+    wanted = {(500 * q, v) for q, line in enumerate(np.argsort(-scores, axis=1)[:, :5].tolist()) for v in line}
+    assert len(found) == 500 and len({(r.query_id, r.vec_id) for r in found} & wanted) >= 450
+    buckets = [np.array([r.b for r in rows.select(neighbours._buckets(F.col("embedding"), 24, n).alias("b")).collect()])
+               for rows, n in ((vectors.where("vec_id % 10 = 0"), 1), (vectors.where("vec_id % 5000 = 0"), 50))]
+    assert np.mean([np.isin(buckets[0], asked).any(axis=1).mean() for asked in buckets[1]]) < 0.1
 
 
 def test_blocks_of_queries_and_copies(spark, monkeypatch):
     """Many copies of one vector, several blocks of queries, and queries with enough candidates all give exact ranks."""
     monkeypatch.setattr(neighbours, "BLOCK_ROWS", 50)
+    monkeypatch.setattr(neighbours, "BLOCK_QUERIES", 50)
     vectors = {i: [1.0, 2.0, 3.0] for i in range(300)} | {i: np.random.default_rng(i).normal(size=3).tolist() for i in range(300, 400)}
     rows = spark.createDataFrame(list(vectors.items()), "vec_id long, embedding array<double>")
-    found = neighbours.nearest(rows, F.col("vec_id") % 3 == 0, enough=250).collect()
+    found = neighbours.nearest(rows, F.col("vec_id") % 3 == 0, enough=20).collect()
     for q in (0, 150, 297):
         assert sorted((r.rank, r.vec_id) for r in found if r.query_id == q) == [(i + 1, v) for i, (v, _) in enumerate(exact_neighbours(vectors, q, 5))]
     assert len(found) == 5 * 134
