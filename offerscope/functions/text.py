@@ -87,7 +87,7 @@ def thousands(value: str | Column, decimals: int = 0) -> Column:
 
 def compact_count(value: str | Column) -> Column:
     """``12K`` style for values of a thousand or more, plain integers below; NULL stays NULL."""
-    v = _c(value)
+    v = _c(value).cast("double")
     return (F.when(v.isNull(), F.lit(None).cast("string"))
             .when(F.abs(v) >= 1000, F.concat(F.format_string("%.0f", F.bround(v / 1000.0, 0)), F.lit("K")))
             .otherwise(F.format_string("%.0f", F.bround(v, 0))))

@@ -123,12 +123,14 @@ def uplift_waterfall_for_segment(offers: DataFrame, segment: str) -> DataFrame:
     return uplift_waterfall(offers.where(F.col("segment") == F.lit(segment)))
 
 
-def sample_rows(df: DataFrame, n: int = 5, seed: int = 42) -> DataFrame:
-    """``min(n, rows)`` repeatable rows: the ``n`` smallest by a seeded hash of the whole row.
+def sample_rows(df: DataFrame, n: int = 5, seed: int = 42, key: str | None = None) -> DataFrame:
+    """``min(n, rows)`` repeatable rows: the ``n`` smallest by a seeded hash of ``key``, or of the whole row.
 
-    The hash depends only on the row's values, so the choice is the same for any
-    partitioning or cluster size; Spark runs it as a distributed top-n.
+    The hash depends only on values, so the choice is the same for any partitioning or cluster size. With a ``key``
+    only that column is read to choose; the chosen rows are then fetched by it.
     """
     cols = [F.col(c) for c in df.columns]
-    key = F.xxhash64(F.lit(seed), *cols)
-    return df.orderBy(key, *cols).limit(n)
+    if key is not None:
+        chosen = [r[0] for r in df.select(key).orderBy(F.xxhash64(F.lit(seed), key), key).limit(n).collect()]
+        df = df.where(F.col(key).isin([v for v in chosen if v is not None]) | (F.col(key).isNull() & F.lit(None in chosen)))
+    return df.orderBy(F.xxhash64(F.lit(seed), key) if key else F.xxhash64(F.lit(seed), *cols), *cols).limit(n)

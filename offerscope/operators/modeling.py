@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from offerscope.functions.text import canonical_name
 from offerscope.operators.scenarios import CELL, DEFAULT_MODEL, ResponseModel, match_constraints, score
 
-# Elasticities tried by the curve fit: 0.005, 0.010, … 0.300.
-ELASTICITY_GRID = [round(0.005 * i, 3) for i in range(1, 61)]
+# Elasticities tried by the curve fit: 0.005, 0.010, … 0.300, then 5% more each time up to 2. There the response has
+# reached its maximum at the lowest generosity level (5) already, so steeper curves cannot be told apart.
+ELASTICITY_GRID = [round(0.005 * i, 3) for i in range(1, 61)] + [round(0.3 * 1.05**i, 3) for i in range(1, 39)] + [2.0]
 
 
 def _cell_present() -> Column:
@@ -46,6 +47,7 @@ def fit_response_elasticity(points: DataFrame, grid: list[float] = ELASTICITY_GR
     For every elasticity on ``grid`` the best base and lift have a closed form (a weighted
     linear regression on ``x = 1 - exp(-k g)``); the elasticity with the smallest weighted
     squared error wins (ties to the smaller one). Cells with fewer than two levels get NULL.
+    ``at_limit`` is true where the steepest curve on the grid fits best, so the elasticity may be higher still.
     """
     ks = F.array(*[F.lit(k) for k in grid])
     x = F.lit(1.0) - F.exp(-F.col("k") * F.col("g"))
@@ -75,6 +77,7 @@ def fit_response_elasticity(points: DataFrame, grid: list[float] = ELASTICITY_GR
     return best.select(
         *CELL, "offers", "levels",
         F.when(use_curve, F.col("_b.k")).alias("elasticity"),
+        F.coalesce(use_curve & (F.col("_b.k") == max(grid)), F.lit(False)).alias("at_limit"),
         F.when(use_curve, F.col("_b.max_lift")).otherwise(F.lit(0.0)).alias("max_lift"),
         F.when(use_curve, F.col("_b.base_rate")).otherwise(flat_base).alias("base_rate"),
         F.when(use_curve, F.col("_b.sse")).otherwise(flat_sse).alias("sse"))

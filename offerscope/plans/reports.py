@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offerscope.operators import adhoc, breakdowns, drivers, enrich, kpis, rankings, responses, roi, trends
+from offerscope.operators import adhoc, breakdowns, drivers, enrich, kpis, rankings, responses, roi, tiles, trends
 from offerscope.operators.adhoc import Measure, QuerySpec
 from offerscope.operators.filters import filter_dates, slice_offers
 from offerscope.sources.csv import read_offers
@@ -225,7 +225,7 @@ def weekday_performance(spark: SparkSession, root: str, **selection) -> DataFram
 
 
 def sample_offer_rows(spark: SparkSession, root: str, n: int = 5, seed: int = 42, **selection) -> DataFrame:
-    return adhoc.sample_rows(_offers(spark, root, **selection), n, seed)
+    return adhoc.sample_rows(_offers(spark, root, **selection), n, seed, "send_id")
 
 
 def visit_uplift(spark: SparkSession, root: str, **selection) -> DataFrame:
@@ -246,3 +246,7 @@ def time_to_redemption(spark: SparkSession, root: str, as_of: dt.datetime | str
 
 def redemption_rate_ranges(spark: SparkSession, root: str, **selection) -> DataFrame:
     return responses.redemption_rate_ranges(_offers(spark, root, **selection))
+
+
+def headline_tiles(spark: SparkSession, root: str, **selection) -> DataFrame:
+    return tiles.headline_tiles(_offers(spark, root, **selection))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from offerscope.functions import text
 from offerscope.functions.dates import elapsed_days, period_label
 from offerscope.operators import enrich, filters, kpis, quality, rankings, roi, scenarios, trends
+from offerscope.operators.tiles import headline_tiles
 from offerscope.sources import csv as csv_source
 from offerscope.sources.tables import OFFER_HISTORY_COLUMNS, schema_ddl
 
@@ -221,3 +222,14 @@ def test_labels_and_formats(spark):
     assert row["sp"] == "+12.2%" and row["t"] == "12,345" and row["c"] == "12K"
     labelled = enrich.with_display_labels(df.select("region"), ["region"], {"region": "Region"}).first()
     assert labelled["Region"] == "North East"
+
+
+def test_headline_tiles(spark):
+    """1,500 offers, a third redeemed in the second of two months."""
+    rows = [(i, D(2024, 1 + i % 2, 5), 1, int(i % 3 == 0 and i % 2), 2.5) for i in range(1500)]
+    offers = spark.createDataFrame(rows, "send_id long, send_ts timestamp_ntz, activated int, redeemed int, incremental_revenue double").selectExpr(
+        "*", "0 as visited", "'c' as customer_id", "send_ts as start_ts", "send_ts as redeem_ts")
+    assert [(r.tile, r.text) for r in headline_tiles(offers).orderBy("position").collect()] == [
+        ("Offers sent", "2K"), ("Offers activated", "2K"), ("Offers redeemed", "250"), ("Activation rate", "100.0%"), ("Redemption rate", "16.7%"),
+        ("Incremental revenue", "$3,750"), ("Revenue against forecast", "+11.1% in Feb")]
+    assert {r.tile: r.text for r in headline_tiles(offers.limit(0)).collect()}["Redemption rate"] is None

@@ -20,11 +20,15 @@ def test_curve_fit_recovers_known_parameters(spark):
     for cell, (base, k, lift) in {"A": (0.10, 0.06, 0.25), "B": (0.30, 0.02, 0.40)}.items():
         for g in range(5, 105, 5):
             rows.append((cell, "S", "T", float(g), 1000, base + lift * (1 - math.exp(-k * g))))
+    for cell, k in {"D": 0.9, "E": 5.0}.items():  # steep curves, the second beyond what levels can tell
+        rows += [(cell, "S", "T", float(g), 1000, 0.1 + 0.2 * (1 - math.exp(-k * g))) for g in (1, 2, 3, 5, 50)]
     rows.append(("C", "S", "T", 50.0, 10, 0.2))  # a single level cannot be fitted
     pts = spark.createDataFrame(rows, "subcategory string, segment string, offer_type string, g double, n int, rate double")
     got = {r["subcategory"]: r for r in modeling.fit_response_elasticity(pts).collect()}
     assert abs(got["A"]["elasticity"] - 0.06) < 1e-9 and abs(got["A"]["max_lift"] - 0.25) < 1e-6
     assert abs(got["B"]["elasticity"] - 0.02) < 1e-9 and abs(got["B"]["max_lift"] - 0.40) < 1e-6
+    assert abs(got["D"]["elasticity"] / 0.9 - 1) < 0.03 and not got["D"]["at_limit"]
+    assert got["E"]["elasticity"] == 2.0 and got["E"]["at_limit"]
     assert got["C"]["elasticity"] is None and got["C"]["max_lift"] == 0.0
 
 
