@@ -44,6 +44,10 @@ _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>
 _WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
+#: Elements open at once; deeper ones are part of the one around them, as in browsers.
+_MOST_OPEN = 512
+
+
 class Place:
     """A block element's place in the document tree."""
 
@@ -96,7 +100,7 @@ def score(text: str, linked: int, element: Element) -> float:
 
 def blocks_of(page: str) -> list[Block]:
     """The blocks of text of a page, in order, with white space inside turned into single spaces."""
-    stack = [Element("", Place(), False, False, False, False, False)]
+    stack, tags = [Element("", Place(), False, False, False, False, False)], [""]
     blocks, parts, linked, owner = [], [], 0, None
 
     def finish() -> None:
@@ -116,8 +120,11 @@ def blocks_of(page: str) -> list[Block]:
             parts.append(text)
             linked += len(text) * top.link
 
-    at = 0
-    for found in _TOKEN.finditer(page):
+    # Nothing after the last ">" can be a tag; looking for its end from every "<" there would take very long.
+    at, tags_end = 0, page.rfind(">") + 1
+    if page.find("<!--", tags_end) >= 0:
+        tags_end = len(page)
+    for found in _TOKEN.finditer(page, 0, tags_end):
         add(page[at : found.start()])
         at = found.end()
         closing, tag = found.group(2), (found.group(3) or "").lower()
@@ -127,22 +134,23 @@ def blocks_of(page: str) -> list[Block]:
             finish()
         elif tag in ("br", "td", "th"):
             add(" ")
-        if closing:
+        if closing and tag in tags:
             for depth in range(len(stack) - 1, 0, -1):
                 if stack[depth].tag == tag:
-                    del stack[depth:]
+                    del stack[depth:], tags[depth:]
                     break
                 if stack[depth].tag in BLOCKS and tag not in BLOCKS:
                     break
-        elif tag not in VOID:
+        elif not closing and tag not in VOID and len(stack) < _MOST_OPEN:
             if tag in BLOCKS:
                 for depth in range(len(stack) - 1, 0, -1):
                     if stack[depth].tag == "p" or stack[depth].tag == tag == "li":
-                        del stack[depth:]
+                        del stack[depth:], tags[depth:]
                         break
                     if stack[depth].tag in BLOCKS:
                         break
             stack.append(_opened(tag, found.group(4) or "", stack[-1]))
+            tags.append(tag)
     add(page[at:])
     finish()
     return blocks

@@ -6,6 +6,7 @@ import hashlib
 import itertools
 import os
 import random
+import time
 
 import numpy as np
 import pandas as pd
@@ -229,3 +230,11 @@ def test_paths_of_reply_trees(spark):
         (1, 1, 4): "1-3-4", (1, 2, 2): "1-2", (2, 1, 9): "9", (3, 1, 39): "-".join(map(str, range(40)))}
     assert chat.format_replies(messages).where("tree = 1").count() == 1
     assert chat.format_replies(messages.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("piece", ["<a ", "<script ", "<!-", "<a '", '<p class="x" ', "<b></i>", "<b>", "</i>", "<div>", "<i><p><b></i>", "<a \"'>", "&lt", "<li><b>"])
+def test_long_broken_pages_take_linear_time(piece):
+    """A megabyte of the same broken markup, made up for the test, before and behind a paragraph."""
+    start = time.process_time()
+    main_text.extract("<p>The article stands here, and it is long enough to be one.</p>" + piece * (1_000_000 // len(piece)))
+    assert time.process_time() - start < 10
