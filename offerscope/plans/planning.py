@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offerscope.operators import budget, forecasting, reach
+from offerscope.operators import budget, collisions, forecasting, reach
 from offerscope.operators import scenarios as sc
 from offerscope.plans.storage import output_path, read_latest, write_table
 from offerscope.sources.tables import read_aliases, read_constraints, read_offer_history
@@ -30,6 +30,12 @@ def campaign_budget_allocation(spark: SparkSession, root: str, total: float | No
     return baselines.select(*sc.CELL).join(plan, sc.CELL, "left").select(*sc.CELL, "campaign.generosity", "campaign.coverage", *amounts)
 
 
+def collision_free_offers(spark: SparkSession, root: str) -> DataFrame:
+    """Which of each customer's overlapping offers to keep so that none collide and most expected revenue remains."""
+    offers = read_offer_history(spark, root)
+    return collisions.collision_free(offers, sc.cell_baselines(offers))
+
+
 def rolling_reach(spark: SparkSession, root: str) -> DataFrame:
     """Customers reached in the last 7, 30 and 90 days; stores the daily reach that :func:`reach_between` reads."""
     return reach.rolling_reach(write_table(reach.daily_reach(read_offer_history(spark, root)), _reach_path(spark, root)))

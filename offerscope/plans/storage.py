@@ -1,18 +1,18 @@
 """Job outputs as Parquet tables that can be written again while earlier results are in use.
 
-``<table>/runs/<id>`` holds one complete result and is never changed; ``<table>/published``
-lists the results in the order in which they were completed. A result that a caller holds keeps
+``<table>/runs/<id>`` holds one complete result and is never changed; ``<table>/published`` has an empty
+file for each, named by the time at which it was completed. A result that a caller holds keeps
 its files when the job runs again, and readers of the table see the latest complete one.
 """
 
 from __future__ import annotations
 
 import json
+import time
 import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from offerscope.session import job_dir
 
@@ -27,22 +27,29 @@ def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
+def _files(spark: SparkSession, path: str):
+    """The file system that holds ``path``, and ``path`` as it names it."""
+    named = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return named.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), named
+
+
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Store ``df`` as the new content of the table at ``path`` and return the stored result."""
     spark, run = df.sparkSession, uuid.uuid4().hex
     writer = df.write.partitionBy(*partition_by) if partition_by else df.write
     writer.parquet(f"{path}/runs/{run}")
-    spark.range(1).select(F.current_timestamp().alias("at"), F.lit(run).alias("run")).coalesce(1).write.mode("append").parquet(
-        f"{path}/published")
+    files, done = _files(spark, f"{path}/published/{time.time_ns():020d}-{run}")
+    files.create(done, False).close()
     return spark.read.parquet(f"{path}/runs/{run}")
 
 
 def read_latest(spark: SparkSession, path: str) -> DataFrame | None:
     """The latest result that :func:`write_table` completed at ``path``, if any."""
-    published = read_if_exists(spark, f"{path}/published")
-    if published is None:
+    files, published = _files(spark, f"{path}/published")
+    if not files.exists(published):
         return None
-    return spark.read.parquet(f"{path}/runs/{published.orderBy(F.desc('at'), 'run').first()['run']}")
+    latest = max(entry.getPath().getName() for entry in files.listStatus(published))
+    return spark.read.parquet(f"{path}/runs/{latest.partition('-')[2]}")
 
 
 def output_path(spark: SparkSession, job: str, root: str, table: str, **options) -> str:

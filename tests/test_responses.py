@@ -11,7 +11,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from offerscope.operators import alerts, lifecycle, reach, responses
+from offerscope.operators import alerts, collisions, lifecycle, reach, responses
 from offerscope.operators.kpis import SLICER_DIMENSIONS
 from offerscope.plans import ingest, models, planning, quality, reference_sql
 from offerscope.sources.tables import read_offer_history
@@ -161,3 +161,43 @@ def test_restated_months(spark, scale):
         FROM months m""").df()
     assert_same_rows(got, want)
     assert (got.offers_after - got.offers_before).sum() == got.added.sum()
+
+
+def test_kept_offers_are_the_best_without_collisions(spark):
+    """Small sets of offers against every subset; some end before they start, and some have no end."""
+    rng = np.random.default_rng(9)
+    start, rows = dt.datetime(2024, 1, 1), []
+    for customer in [f"c{i}" for i in range(40)] + [responses.GUEST_CARD]:
+        for _ in range(rng.integers(1, 11)):
+            begin = int(rng.integers(0, 20))
+            end = None if rng.random() < 0.1 else start + dt.timedelta(days=begin + int(rng.integers(-2, 8)))
+            rows.append((len(rows), customer, f"s{rng.integers(0, 5)}", None if rng.random() < 0.1 else start + dt.timedelta(days=begin), end))
+    offers = spark.createDataFrame([*rows, rows[0]], "send_id long, customer_id string, subcategory string, start_ts timestamp_ntz, end_ts timestamp_ntz").selectExpr(
+        "*", "'a' as segment", "'b' as offer_type")
+    worth = {"s0": 0.0, "s1": 1.5, "s2": 2.0, "s3": -4.0}
+    baselines = spark.createDataFrame([(s, "a", "b", v) for s, v in worth.items()], "subcategory string, segment string, offer_type string, incr double")
+    got = {r.send_id: r for r in collisions.collision_free(offers, baselines).collect()}
+    assert len(got) == len(rows)
+    value = {r[0]: max(0.0, worth.get(r[2], 0.0)) for r in rows}
+    assert all(got[i].value == v for i, v in value.items())
+    for customer in {r[1] for r in rows}:
+        mine = sorted((r[3], r[0], r[4]) for r in rows if r[1] == customer and r[3] is not None)
+        hit = {(a[1], b[1]) for a, b in itertools.combinations(mine, 2) if a[2] is not None and a[2] >= b[0]} if customer != responses.GUEST_CARD else set()
+        kept = {r[0] for r in rows if r[1] == customer and got[r[0]].kept}
+        assert not any({a, b} <= kept for a, b in hit)
+        assert all(any({i, k} in ({a, b} for a, b in hit) for k in kept) for i in {r[0] for r in rows if r[1] == customer} - kept)
+        ids = [m[1] for m in mine]
+        sets = (set(c) for n in range(len(ids) + 1) for c in itertools.combinations(ids, n))
+        best = max(sum(value[i] for i in s) for s in sets if not any({a, b} <= s for a, b in hit))
+        assert sum(value[i] for i in kept & set(ids)) == pytest.approx(best)
+
+
+def test_collision_free_history(spark, odd_root):
+    """Over a whole table: one row per record, and no two kept offers of a customer overlap."""
+    kept = planning.collision_free_offers(spark, odd_root)
+    offers = read_offer_history(spark, odd_root)
+    assert kept.count() == offers.select("send_id").distinct().count()
+    left = offers.where(F.col("customer_id") != responses.GUEST_CARD).where("start_ts is not null").dropDuplicates(["send_id"]).join(
+        kept.where("kept").select("send_id"), "send_id").toPandas().sort_values(["customer_id", "start_ts", "send_id"])
+    latest = left.groupby("customer_id").end_ts.transform(lambda e: e.cummax().shift())
+    assert not (latest >= left.start_ts).any()
