@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offerscope.operators import budget, collisions, forecasting, reach
+from offerscope.operators import audience, budget, collisions, forecasting, reach
 from offerscope.operators import scenarios as sc
 from offerscope.plans.storage import output_path, read_latest, write_table
 from offerscope.sources.tables import read_aliases, read_constraints, read_offer_history
@@ -30,6 +30,15 @@ def campaign_budget_allocation(spark: SparkSession, root: str, total: float | No
     return baselines.select(*sc.CELL).join(plan, sc.CELL, "left").select(*sc.CELL, "campaign.generosity", "campaign.coverage", *amounts)
 
 
+def campaign_audience(spark: SparkSession, root: str, coverage: int | DataFrame = 30, as_of: str | None = None) -> DataFrame:
+    """The customers that each cell's campaign goes to, stored as the table that campaigns are sent from.
+
+    ``coverage`` may be the result of :func:`campaign_budget_allocation`.
+    """
+    chosen = audience.campaign_audience(read_offer_history(spark, root), coverage, as_of)
+    return write_table(chosen, output_path(spark, "campaign_audience", root, "audiences", as_of=as_of))
+
+
 def collision_free_offers(spark: SparkSession, root: str) -> DataFrame:
     """Which of each customer's overlapping offers to keep so that none collide and most expected revenue remains."""
     offers = read_offer_history(spark, root)

@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 import math
+import os
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from offerscope.operators import budget, forecasting
+from offerscope.operators import audience, budget, forecasting
 from offerscope.operators import scenarios as sc
 from offerscope.plans import planning
 from offerscope.sources.tables import read_aliases, read_constraints, read_offer_history
+from tests.frames import assert_same_rows
 
 
 def plain_forecast(series: dict[str, list[float]]) -> dict[str, list[float | None]]:
@@ -111,3 +113,32 @@ def test_allocation_of_the_history(spark, odd_root, share):
         for o in r.options:
             coverage = min(100, math.floor(100 * (mine.cost + slack * (1 - 1e-6)) / o.cost)) if o.cost else 100
             assert coverage < 5 or o.profit * coverage / 100 <= mine.profit + 1e-6 * (1 + mine.profit)
+
+
+@pytest.mark.parametrize("as_of", ["2024-01-01", "2024-06-01"])
+def test_chosen_customers_redeem_more_often_later(spark, as_of):
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    offers = read_offer_history(spark, root)
+    chances = audience.redemption_chances(offers.where(F.col("send_ts") < F.lit(as_of).cast("timestamp_ntz")))
+    chosen = planning.campaign_audience(spark, root, as_of=as_of)
+    marked = chances.join(chosen.select(*sc.CELL, "customer_id", "rank"), [*sc.CELL, "customer_id"], "left")
+    later = offers.where(F.col("send_ts") >= F.lit(as_of).cast("timestamp_ntz")).where("redeemed is not null").join(marked, [*sc.CELL, "customer_id"])
+    got = {r.chosen: r for r in later.groupBy(F.col("rank").isNotNull().alias("chosen")).agg(
+        F.count("*").alias("n"), F.avg("redeemed").alias("rate"), F.avg("probability").alias("probability")).collect()}
+    assert min(r.n for r in got.values()) > 5_000 and got[True].rate >= got[False].rate
+    assert abs(got[True].rate - got[True].probability) < 0.05
+
+
+def test_audience_ranks_and_sizes(spark, odd_root):
+    offers = read_offer_history(spark, odd_root)
+    chances = audience.redemption_chances(offers).toPandas()
+    assert chances.probability.between(0, 1).all() and (chances.customer_id != "C0000000000").all()
+    cells = sorted({tuple(c) for c in chances[sc.CELL].itertuples(index=False)})
+    plan = spark.createDataFrame([(*c, None if i % 7 == 0 else i % 100 + 1) for i, c in enumerate(cells)], "subcategory string, segment string, offer_type string, coverage int")
+    for coverage in (30, plan):
+        got = audience.campaign_audience(offers.repartition(5), coverage).toPandas()
+        share = {c: coverage if isinstance(coverage, int) else (i % 100 + 1) * (i % 7 != 0) for i, c in enumerate(cells)}
+        want = chances.sort_values(["probability", "customer_id"], ascending=[False, True])
+        want["rank"] = want.groupby(sc.CELL).cumcount() + 1
+        places = want.groupby(sc.CELL).customer_id.transform("size") * [share[tuple(c)] for c in want[sc.CELL].itertuples(index=False)] // 100
+        assert_same_rows(got, want[want["rank"] <= places][list(got.columns)], rel=0, abs_=0)
