@@ -6,7 +6,7 @@ reshaped into report rows with ``inline`` where the report is long.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offerscope.functions.dates import elapsed_days
@@ -80,18 +80,23 @@ def reward_utilization(offers: DataFrame) -> DataFrame:
     return agg.select("total_reward", "utilized_reward", util.alias("utilization_pct"))
 
 
-def value_decomposition(offers: DataFrame, factors: dict[str, float] | None = None) -> DataFrame:
-    """Promotional value split into five components, summed over all rows."""
+def value_parts(factors: dict[str, float] | None = None) -> list[tuple[str, Column]]:
+    """The five components of an offer's promotional value, by name."""
     f = {**DEFAULT_FACTORS, **(factors or {})}
     promo = F.col("reward_usd") * F.lit(f["promo_sales"])
     base = promo - F.col("incremental_revenue")
-    parts = [
+    return [
         ("baseline_impact", base * F.lit(f["baseline_impact"])),
         ("promo_lift", F.col("incremental_revenue")),
         ("cannibalization", -promo * F.lit(f["cannibalization"])),
         ("distribution_impact", promo * F.lit(f["distribution_impact"])),
         ("channel_impact", promo * F.lit(f["channel_impact"])),
     ]
+
+
+def value_decomposition(offers: DataFrame, factors: dict[str, float] | None = None) -> DataFrame:
+    """Promotional value split into five components, summed over all rows."""
+    parts = value_parts(factors)
     agg = offers.agg(*[sum0_double(expr).alias(name) for name, expr in parts])
     return agg.select(F.inline(F.array(*[F.struct(F.lit(name).alias("component"), F.col(name).alias("value"))
                                          for name, _ in parts])))

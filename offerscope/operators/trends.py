@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from offerscope.functions.dates import period_start, weekday_name, weekday_order
@@ -69,28 +69,34 @@ def weekday_performance(offers: DataFrame) -> DataFrame:
                       round_even(pct("redeemed", "distinct_offers"), 2).alias("rate"))
 
 
+def default_forecast(*series: str) -> Column:
+    """The forecast that stands in for a missing one: 0.9 of ``actual``, except that with three or
+    more months in a series the 2nd month uses 1.2 and the 4th 1.1."""
+    months = F.count(F.lit(1)).over(Window.partitionBy(*series))
+    at = F.row_number().over(Window.partitionBy(*series).orderBy("month"))
+    factor = F.when((months >= 3) & (at == 2), 1.2).when((months >= 3) & (at == 4), 1.1).otherwise(0.9)
+    return F.col("actual") * factor
+
+
+def index_against_forecast() -> Column:
+    """How far ``actual`` lies above ``forecast``, in percent; NULL with a forecast of 0."""
+    return (F.try_divide(F.col("actual"), F.col("forecast")) - 1.0) * 100.0
+
+
 def monthly_vs_forecast(offers: DataFrame, forecast: DataFrame | None = None) -> DataFrame:
     """Monthly incremental revenue against a forecast, with the performance index.
 
-    Without a ``forecast`` table (columns ``month``, ``forecast``) the default forecast is 0.9 of
-    the actual, except that with three or more months the 2nd month uses 1.2 and the 4th 1.1.
-    ``index_pct = (actual / forecast - 1) * 100``. The window runs over the monthly rows only.
+    Without a ``forecast`` table (columns ``month``, ``forecast``) :func:`default_forecast` is used;
+    its windows run over the monthly rows only.
     """
     agg = (offers.where(F.col("send_ts").isNotNull())
            .groupBy(F.date_format("send_ts", "yyyy-MM").alias("month"))
            .agg(sum0_double("incremental_revenue").alias("actual")))
     if forecast is None:
-        w = Window.orderBy("month")
-        n = F.count(F.lit(1)).over(Window.partitionBy())
-        pos = F.row_number().over(w)
-        factor = (F.when((n >= 3) & (pos == 2), F.lit(1.2))
-                  .when((n >= 3) & (pos == 4), F.lit(1.1))
-                  .otherwise(F.lit(0.9)))
-        out = agg.select("month", "actual", (F.col("actual") * factor).alias("forecast"))
+        out = agg.select("month", "actual", default_forecast().alias("forecast"))
     else:
         out = agg.join(forecast.select("month", F.col("forecast").cast("double")), "month", "left")
-    return out.select("month", "actual", "forecast",
-                      ((F.try_divide(F.col("actual"), F.col("forecast")) - 1.0) * 100.0).alias("index_pct"))
+    return out.select("month", "actual", "forecast", index_against_forecast().alias("index_pct"))
 
 
 def weekly_achievement(offers: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from offerscope.functions.dates import period_start
 from offerscope.functions.numeric import pct
 from offerscope.functions.text import display_label
-from offerscope.operators import kpis, roi
+from offerscope.operators import kpis, roi, slicer_panels
 from offerscope.operators.filters import filter_dates, slice_offers
 from offerscope.plans.storage import output_path, write_table
 from offerscope.sources.tables import read_offer_history
@@ -110,6 +110,21 @@ def effectiveness_dashboard(spark: SparkSession, root: str, start: dt.date | str
     return kpis.kpi_summary(selection)
 
 
+def effectiveness_tab_by_slicer(spark: SparkSession, root: str, start: dt.date | str | None = None,
+                                end: dt.date | str | None = None, **filters: str | None) -> DataFrame:
+    """Refresh the tab's value, forecast, visit, subcategory and ranking panels for every slicer choice.
+
+    Stores one table that holds all panels of all choices, so that a click on a slicer is a lookup.
+    """
+    selection = slice_offers(filter_dates(read_offer_history(spark, root), start, end), **filters)
+
+    def path(table: str) -> str:
+        return output_path(spark, "effectiveness_tab_by_slicer", root, table, start=start, end=end, **filters)
+
+    cells = write_table(slicer_panels.offer_cells(selection), path("cells"))
+    return write_table(slicer_panels.all_panels(cells).repartition("slicer", "choice"), path("panels"))
+
+
 def roi_enrichment_run(spark: SparkSession, root: str) -> DataFrame:
     """Store every offer row with its group's ROI measures, partitioned by send month, and
     return each row's send_id and measures from the stored table."""

@@ -36,6 +36,7 @@ for _name in ["load_scenario_constraints", "scenario_constraint_match", "cell_ba
     QUERIES[_name] = getattr(scenario_jobs, _name)
 
 QUERIES["effectiveness_dashboard"] = runs.effectiveness_dashboard
+QUERIES["effectiveness_tab_by_slicer"] = runs.effectiveness_tab_by_slicer
 QUERIES["roi_enrichment_run"] = runs.roi_enrichment_run
 QUERIES["feed_validation_report"] = ingest.feed_validation_report
 QUERIES["rolling_reach"] = planning.rolling_reach

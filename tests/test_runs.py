@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from offerscope.operators import breakdowns, kpis, trends
+from offerscope.operators import breakdowns, kpis, rankings, trends
 from offerscope.plans import runs, scenarios
 from offerscope.plans.storage import output_path, read_latest, write_table
 from offerscope.sources.tables import read_offer_history
@@ -30,6 +30,30 @@ def test_dashboard_tables_equal_direct_reports(spark):
     assert_same_rows(got, direct)
 
 
+def test_panels_of_a_choice_equal_the_reports_on_its_offers(spark):
+    """Values of other slicers, a choice of the ranked column itself and an empty window."""
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    panels = runs.effectiveness_tab_by_slicer(spark, root, "2023-03-01", "2024-06-30", region="North").toPandas()
+    offers = slice_offers(filter_dates(read_offer_history(spark, root), "2023-03-01", "2024-06-30"), region="North")
+    for slicer in ("segment", "subcategory"):
+        choice = panels[panels.slicer == slicer].choice.min()
+        chosen = slice_offers(offers, **{slicer: choice})
+        for name, item, direct in (
+            ("value_decomposition", "component", kpis.value_decomposition(chosen)),
+            ("subcategory_achievement", "subcategory", breakdowns.subcategory_achievement(chosen)),
+            ("monthly_vs_forecast", "month", trends.monthly_vs_forecast(chosen)),
+            ("top_offers", "offer_title", rankings.top_offers(chosen)),
+            ("bottom_offers", "offer_title", rankings.bottom_offers(chosen)),
+        ):
+            expected = direct.toPandas().set_index(item).astype(float).stack(future_stack=True).reset_index()
+            expected.columns = ["item", "measure", "value"]
+            got = panels[(panels.slicer == slicer) & (panels.choice == choice) & (panels.panel == name)]
+            assert len(expected) and not got.duplicated(["item", "measure"]).any()
+            assert_same_rows(got[["item", "measure", "value"]].reset_index(drop=True), expected)
+    nothing = runs.effectiveness_tab_by_slicer(spark, root, "1990-01-01", "1990-01-02").collect()
+    assert {(r.slicer, r.panel, r.value) for r in nothing} == {("All", "value_decomposition", 0.0)} and len(nothing) == 5
+
+
 def test_roi_enrichment_keeps_every_row(spark):
     root = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     out = runs.roi_enrichment_run(spark, root)
