@@ -24,9 +24,9 @@ def _offers():
     return rows
 
 
-@pytest.fixture
-def offers(spark, monkeypatch):
-    monkeypatch.setattr(customer_order, "CHUNK_SENDS", 10)
+@pytest.fixture(params=[10, 200, 1_000_000], ids=["all cut", "one cut", "none cut"])
+def offers(spark, monkeypatch, request):
+    monkeypatch.setattr(customer_order, "CHUNK_SENDS", request.param)
     return spark.createDataFrame(_offers(), SCHEMA)
 
 
