@@ -8,6 +8,8 @@ shard's exact quota; the shards then take disjoint blocks in permuted order.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -18,6 +20,10 @@ from offerscope.llm.words import count_words
 #: Parts of a source's document order; offsets run within a part, so no task sorts a whole source.
 PARTS = 1024
 _PRIME = 2_147_483_647
+#: A mixture has 64 shards at least, so that small ones are written by many tasks too.
+_LEAST_LEVELS = 6
+#: Halvings after which the tree's nodes are spread over tasks.
+_SPREAD_AT = 10
 
 
 def reach_targets(sources: DataFrame, max_repeats: int = 3) -> DataFrame:
@@ -76,6 +82,8 @@ def split_blocks(quotas: DataFrame, levels: int, seed: int = 0) -> DataFrame:
     node = quotas.agg(F.array_sort(F.collect_list(F.struct("source_no", "blocks"))).alias("quota")).select(
         F.lit(0).cast("long").alias("shard"), "quota")
     for level in range(levels):
+        if level == _SPREAD_AT:
+            node = node.repartition("shard")
         all_blocks = F.aggregate("quota", F.lit(0).cast("long"), lambda s, q: s + q["blocks"])
         left = F.floor((all_blocks + F.col("shard") % 2) / 2).cast("long")
 
@@ -99,8 +107,13 @@ def split_blocks(quotas: DataFrame, levels: int, seed: int = 0) -> DataFrame:
     return rows.withColumn("first", ends - F.col("n")).where("n > 0")
 
 
-def mix(docs: DataFrame, weights: DataFrame, max_repeats: int = 3, block_words: int = 4096, levels: int = 6, seed: int = 0,
-        source_col: str = "source", text_col: str = "text") -> DataFrame:
+def shard_levels(words: int, shard_words: int) -> int:
+    """Halvings until a shard of a mixture of ``words`` words has ``shard_words`` at most."""
+    return max(_LEAST_LEVELS, math.ceil(math.log2(max(1, words) / shard_words)))
+
+
+def mix(docs: DataFrame, weights: DataFrame, max_repeats: int = 3, block_words: int = 4096, levels: int | None = None,
+        shard_words: int = 1 << 25, seed: int = 0, source_col: str = "source", text_col: str = "text") -> DataFrame:
     """Lay out a mixture of ``docs`` in which each source has its share of the words.
 
     ``weights`` has one row (``source``, ``weight``) per source, null included if it occurs. The
@@ -109,7 +122,8 @@ def mix(docs: DataFrame, weights: DataFrame, max_repeats: int = 3, block_words:
     ``source_no`` and ``document``, which together tell input rows apart, the number of the ``copy`` from 0, the ``words`` taken (fewer than ``size`` only for the last
     document of a source's stream), the output ``shard`` and the ``place`` that orders a shard. A
     document that the mixture leaves out, or that has no words, has one row with ``words`` 0 and
-    a null ``copy``, ``shard`` and ``place``. Reruns give the same mixture. Documents of a
+    a null ``copy``, ``shard`` and ``place``. There are ``2 ** levels`` shards, by default
+    so many that each has about ``shard_words`` words at most (some 200 MB of text). Reruns give the same mixture. Documents of a
     source without a weight are left out. Repeated rows are documents of their own.
     """
     text = F.col(f"`{text_col}`")
@@ -138,11 +152,14 @@ def mix(docs: DataFrame, weights: DataFrame, max_repeats: int = 3, block_words:
         at = F.col("begin") + e * F.col("source_size")
         return F.struct(
             e.alias("copy"), F.greatest(F.lit(0), F.least(F.col("size"), F.col("quota") - at)).alias("words"),
-            ((F.floor(at / block_words) * _PRIME + F.col("source_no")) % F.greatest(F.col("blocks"), F.lit(1))).alias("block"))
+            ((F.floor(at / block_words).cast("decimal(20,0)") * _PRIME + F.col("source_no")) % F.greatest(F.col("blocks"), F.lit(1)))
+            .cast("long").alias("block"))
 
     copies = F.filter(F.transform(F.sequence(F.lit(0), F.lit(max_repeats - 1)), copy), lambda c: c["words"] > 0)
     laid = laid.select("row", "size", "source_size", "target", "source_no", "document", "at", F.explode_outer(copies).alias("c")).select(
         "row", "size", "source_size", "target", "source_no", "document", "c.*", F.xxhash64("at", "document", "c.copy").alias("place"))
+    if levels is None:
+        levels = shard_levels(sources.agg(F.sum("quota")).first()[0] or 0, shard_words)
     shards = split_blocks(sources.select("source_no", "blocks"), levels, seed)
     blocks = shards.select("source_no", "shard", F.explode(F.sequence(F.col("first"), F.expr("first + n - 1"))).alias("block"))
     return laid.join(blocks, ["source_no", "block"], "left").select(

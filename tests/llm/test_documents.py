@@ -191,6 +191,17 @@ def plain_targets(sizes, weights, most=3):
     return targets
 
 
+def test_shards_grow_in_number_not_in_size(spark, monkeypatch):
+    """A block taken twice or never would change the words; small shards make a deep tree."""
+    assert [mixing.shard_levels(w, 1 << 25) for w in (0, 1 << 31, (1 << 31) + 1, 1 << 44)] == [6, 6, 7, 19]
+    monkeypatch.setattr(mixing, "_SPREAD_AT", 2)
+    df = spark.createDataFrame([(i, "ab"[i % 2], "w " * 100) for i in range(600)], "doc_id long, source string, text string")
+    rows = mixing.mix(df, mixing.cycled_weights(df), block_words=100, shard_words=300).where("words > 0").collect()
+    assert sum(r.words for r in rows) == 60_000
+    sizes = Counter(r.shard for r in rows)
+    assert len(sizes) == 256 and max(sizes.values()) <= 600 / 256 + 8
+
+
 def test_mixture_reaches_capped_targets(spark):
     rng = random.Random(7)
     counts = {"a": 3, "b": 80, "c": 20, "d": 40, None: 5}
