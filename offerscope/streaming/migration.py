@@ -52,7 +52,9 @@ def start_journey_migration(offers: DataFrame, table_dir: str, checkpoint_dir: s
         if table.is_committed(epoch):
             return
         months = f"{table_dir}/customer_months"
-        customer_months(batch).write.mode("overwrite").partitionBy("bucket").parquet(f"{months}/epoch={epoch}")
+        # Without the hint every task writes a file for every bucket.
+        (customer_months(batch).hint("rebalance", F.col("bucket"))
+         .write.mode("overwrite").partitionBy("bucket").parquet(f"{months}/epoch={epoch}"))
         stored, last = read_if_exists(spark, months), table.latest_epoch()
         new = stored.where(F.col("epoch") == epoch)
         touched = [r["bucket"] for r in new.select("bucket").distinct().collect()]  # at most CUSTOMER_BUCKETS
