@@ -37,12 +37,13 @@ def redemption_chances(offers: DataFrame, guest_card: str | None = GUEST_CARD) -
     n, r = facts.agg(F.sum("n"), F.sum("r")).first()
     overall = (r or 0) / (n or 1)
     cells = facts.groupBy(*CELL).agg(((F.sum("r") + PRIOR_OFFERS * overall) / (F.sum("n") + PRIOR_OFFERS)).alias("rate"))
-    rated = facts.join(cells, CELL)
+    rated = facts.join(F.broadcast(cells), CELL)
     expected = _exact(F.col("n") * F.col("rate"))
     stages = rated.where("customer_journey is not null").groupBy("customer_journey").agg(
         ((F.sum("r") + PRIOR_OFFERS) / (expected + PRIOR_OFFERS)).cast("double").alias("stage"))
     mean = F.col("rate") * F.coalesce("stage", F.lit(1.0))
-    people = rated.join(stages, "customer_journey", "left").groupBy("customer_id").agg(
+    # There are few stages and cells; a shuffle by them would put most offers into a few tasks.
+    people = rated.join(F.broadcast(stages), "customer_journey", "left").groupBy("customer_id").agg(
         F.sum("r").alias("redeemed"), _exact(F.col("n") * mean).cast("double").alias("expected"), _exact(F.col("n") * mean * (1 - mean)).cast("double").alias("noise"),
         F.max_by("stage", F.when(F.col("stage").isNotNull(), F.col("last"))).alias("stage"))
     # How much customers differ beyond chance, relative to what is expected of them.
@@ -50,7 +51,7 @@ def redemption_chances(offers: DataFrame, guest_card: str | None = GUEST_CARD) -
     prior = 1 / max(float(beyond or 0) / float(scale or 1), 1e-3)
     own = (F.col("redeemed") + prior) / (F.col("expected") + prior)
     chance = F.col("rate") * F.coalesce("stage", F.lit(1.0)) * own
-    return facts.select("customer_id", *CELL).distinct().join(cells, CELL).join(people, "customer_id").select(
+    return facts.select("customer_id", *CELL).distinct().join(F.broadcast(cells), CELL).join(people, "customer_id").select(
         *CELL, "customer_id", F.least(F.lit(1.0), chance).alias("probability"))
 
 

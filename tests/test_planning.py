@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 
@@ -142,3 +143,20 @@ def test_audience_ranks_and_sizes(spark, odd_root):
         want["rank"] = want.groupby(sc.CELL).cumcount() + 1
         places = want.groupby(sc.CELL).customer_id.transform("size") * [share[tuple(c)] for c in want[sc.CELL].itertuples(index=False)] // 100
         assert_same_rows(got, want[want["rank"] <= places][list(got.columns)], rel=0, abs_=0)
+
+
+def test_audience_joins_stages_without_a_shuffle_by_stage(spark):
+    """With three lifecycle stages, such a shuffle would leave all offers to three tasks."""
+    from offerscope.operators.audience import redemption_chances
+
+    offers = spark.createDataFrame(
+        [(k, f"c{k % 7}", "A", "S", "T", "In-Life", dt.datetime(2024, 1, 1), k % 2) for k in range(40)],
+        "send_id long, customer_id string, subcategory string, segment string, offer_type string, customer_journey string, "
+        "send_ts timestamp_ntz, redeemed int")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = redemption_chances(offers)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "SortMergeJoin [customer_id" in plan and "SortMergeJoin [customer_journey" not in plan
