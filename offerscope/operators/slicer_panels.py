@@ -7,6 +7,7 @@ themselves are read once and are never multiplied.
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -18,6 +19,8 @@ from offerscope.operators import kpis, trends
 from offerscope.operators.filters import SLICE_DIMENSIONS
 
 SELECTION = ["slicer", "choice"]
+# Cells that one task multiplies by the selections they belong to.
+TASK_CELLS = 250_000
 
 
 def offer_cells(offers: DataFrame) -> DataFrame:
@@ -94,5 +97,7 @@ def all_panels(cells: DataFrame, k: int = 10) -> DataFrame:
     are a slicer column and one of its values as stored. ``k`` is the length of the two rankings.
     """
     selected = by_selection(cells)
-    panels = [_value(selected), _forecast(selected), _visits(selected), _subcategories(selected), *_rankings(selected, k)]
+    # An offer's cells come together before they are multiplied, so its sums need no further shuffle.
+    by_offer = by_selection(cells.repartition(math.ceil(cells.count() / TASK_CELLS) or 1, "offer_id"))
+    panels = [_value(selected), _forecast(selected), _visits(by_offer), _subcategories(by_offer), *_rankings(by_offer, k)]
     return reduce(DataFrame.unionByName, panels)

@@ -79,3 +79,12 @@ def test_scoring_run_stores_comparison_and_cost_flow(spark):
     scored = scenarios.scenario_scoring_run(spark, root).count()
     for table, rows in (("comparison", 4), ("cost_flow", 6)):
         assert read_latest(spark, output_path(spark, "scenario_scoring", root, table)).count() == rows * scored
+
+
+def test_panels_multiply_a_bounded_number_of_cells_in_a_task(spark, monkeypatch):
+    from offerscope.operators import slicer_panels
+
+    cells = slicer_panels.offer_cells(read_offer_history(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")))
+    monkeypatch.setattr(slicer_panels, "TASK_CELLS", 100)
+    plan = slicer_panels.all_panels(cells)._jdf.queryExecution().optimizedPlan().toString()
+    assert "RepartitionByExpression [offer_id" in plan and f", {-(-cells.count() // 100)}" in plan
