@@ -41,9 +41,14 @@ class VersionedTable:
         self.spark.createDataFrame([(int(epoch),)], "epoch bigint").write.mode("append").parquet(f"{self.path}/_commits")
 
     def upsert(self, changes: DataFrame, keys: list[str], epoch: int) -> None:
-        """Replace the rows whose ``keys`` appear in ``changes`` (full new values) and commit."""
+        """Replace the rows whose ``keys`` appear in ``changes`` (full new values, one row per key) and commit."""
         if self.is_committed(epoch):
             return
         base = self.current()
-        table = changes if base is None else base.join(changes.select(*keys), keys, "left_anti").unionByName(changes)
-        self.commit(table, epoch)
+        if base is None:
+            return self.commit(changes, epoch)
+        # Grouping reads ``changes`` once and brings no rows to Spark's driver, as an anti join would.
+        row = F.struct(*[F.col(c) for c in changes.columns])
+        ranked = base.select(row.alias("_row"), F.lit(0).alias("_new")).unionByName(changes.select(row.alias("_row"), F.lit(1).alias("_new")))
+        newest = ranked.groupBy(*[F.col("_row")[k] for k in keys]).agg(F.max_by("_row", "_new").alias("_row"))
+        self.commit(newest.select("_row.*"), epoch)
